@@ -92,7 +92,12 @@ def countries_ranking(panel: DataFrame, n: int = 5) -> DataFrame:
 
 def summary_all_countries(panel: DataFrame) -> DataFrame:
     """Every country's totals and death rate on its own latest report date, in one job."""
-    latest = latest_totals(daily_totals(panel))
+    return summary_from_daily(daily_totals(panel))
+
+
+def summary_from_daily(daily: DataFrame) -> DataFrame:
+    """Latest totals and death rate per country from per-(country, date) totals."""
+    latest = latest_totals(daily)
     return latest.select(
         COUNTRY,
         date_text(F.col(DATE)).alias("latest"),
@@ -245,7 +250,12 @@ def evolution_all_countries(panel: DataFrame) -> DataFrame:
     Plan: one scan, a map-side-combined aggregate shuffled by (country, date),
     then one small shuffle by country for the window and conditional aggregate.
     """
-    periods = period_snapshots(daily_totals(panel))
+    return evolution_from_daily(daily_totals(panel))
+
+
+def evolution_from_daily(daily: DataFrame) -> DataFrame:
+    """Month-over-month evolution per country from per-(country, date) totals."""
+    periods = period_snapshots(daily)
     present = periods.where(F.col("has_m1") & F.col("has_m2"))
     return evolution_figures(present, "latest")
 

@@ -6,6 +6,9 @@ import datetime as dt
 import pytest
 
 os.environ.setdefault("TZ", "UTC")
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+# Python workers start from the session's environment; let them import the package.
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (REPO, os.environ.get("PYTHONPATH")) if p)
 
 
 def data_root() -> str:
