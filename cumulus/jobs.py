@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cumulus.operators import rows_on_country_latest, rows_on_table_latest
-from cumulus.plans import batch, history, quality, refresh, reports
+from cumulus.plans import batch, history, incremental, quality, refresh, reports
 from cumulus.plans import requests as calls
 from cumulus.plans.contents import answer_records
 from cumulus.session import work_folder
@@ -407,6 +407,38 @@ def resume_interrupted_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh.resume_interrupted_refresh(read_refresh_runs(spark, root))
 
 
+SAMPLE_LOAD_CUTOFF = _dt.datetime(2022, 6, 1, tzinfo=_dt.timezone.utc)
+
+
+def incremental_refresh_daily_totals(
+    spark: SparkSession, root: str, since: _dt.datetime = SAMPLE_LOAD_CUTOFF, target: str | None = None
+) -> DataFrame:
+    """Builds the daily totals table from rows loaded before `since`, merges the later
+    rows one monthly load at a time, merges the last load again (a no-op), and
+    returns the final table."""
+    target = target or work_folder(spark, "daily-totals-table")
+    reports = read_case_reports(spark, root)
+    initial = reports.where(F.col("loaded_at") < F.lit(since))
+    loads = [("initial", initial)] + incremental.monthly_loads(reports, since)
+    incremental.refresh_daily_totals(spark, target, loads)
+    incremental.refresh_daily_totals(spark, target, loads[-1:])
+    return incremental.read_daily_table(spark, target)
+
+
+def upsert_latest_summary(
+    spark: SparkSession, root: str, stop_after: _dt.date | None = None, target: str | None = None
+) -> DataFrame:
+    """Upserts the latest summary table load day by load day: a first run stops after
+    `stop_after` (by default the day before the sample cutoff), a second run resumes
+    from there to the end. Returns the final table."""
+    target = target or work_folder(spark, "latest-summary-table")
+    reports = read_case_reports(spark, root)
+    stop_after = stop_after or (SAMPLE_LOAD_CUTOFF.date() - _dt.timedelta(days=1))
+    incremental.upsert_latest_summary(spark, target, reports, through=stop_after)
+    incremental.upsert_latest_summary(spark, target, reports)
+    return incremental.read_summary_table(spark, target)
+
+
 JOBS = {
     "load_panel": load_panel_job,
     "countries_ranking": countries_ranking,
@@ -470,6 +502,8 @@ JOBS = {
     "publish_daily_contents": publish_daily_contents,
     "publish_keep_last_good": publish_keep_last_good,
     "resume_interrupted_refresh": resume_interrupted_refresh,
+    "incremental_refresh_daily_totals": incremental_refresh_daily_totals,
+    "upsert_latest_summary": upsert_latest_summary,
 }
 
 

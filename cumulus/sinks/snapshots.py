@@ -1,9 +1,11 @@
 """Keyed tables maintained by streaming or incremental jobs, stored as snapshots.
 
 Each micro-batch (or load) writes the table's full current content to a new
-folder ``<root>/batch_id=<n>/attempt=<id>``; readers take the highest batch id
-with a completed attempt. A retried batch writes a new attempt with the same
-content, so retries are harmless and nothing is ever overwritten or deleted.
+folder ``<root>/batch_id=<n>/attempt=<id>/<part>`` and then a ``_COMMITTED``
+marker; readers take the highest batch id with a committed attempt. A retried
+batch writes a new attempt, so retries are harmless and nothing is ever
+overwritten or deleted. A snapshot may hold several parts (for example a
+table and the log of loads merged into it) that become visible together.
 The tables kept this way are per-(country, date) or per-country results,
 whose size is bounded by countries x calendar days, not by the data volume.
 """
@@ -11,26 +13,39 @@ whose size is bounded by countries x calendar days, not by the data volume.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+MARKER = "_COMMITTED"
+
+
+def _path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = _path(spark, path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def write_snapshot(frame: DataFrame, root: str, batch_id: int) -> str:
-    """Write `frame` as the table's content after batch `batch_id`; returns the folder."""
+def write_snapshot(parts: DataFrame | Mapping[str, DataFrame], root: str, batch_id: int) -> str:
+    """Write the table's content after batch `batch_id` (a DataFrame, or named parts)
+    and commit it; returns the snapshot folder."""
+    if isinstance(parts, DataFrame):
+        parts = {"data": parts}
+    spark = next(iter(parts.values())).sparkSession
     folder = f"{root}/batch_id={batch_id:012d}/attempt={uuid.uuid4().hex}"
-    frame.write.mode("errorifexists").parquet(folder)
+    for name, frame in parts.items():
+        frame.write.mode("errorifexists").parquet(f"{folder}/{name}")
+    fs, marker = _fs(spark, f"{folder}/{MARKER}")
+    fs.create(marker, False).close()
     return folder
 
 
-def latest_snapshot_folder(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest completed snapshot under `root`, or None."""
+def latest_snapshot(spark: SparkSession, root: str) -> tuple[str, int] | None:
+    """(folder, batch id) of the newest committed snapshot under `root`, or None."""
     fs, base = _fs(spark, root)
     if not fs.exists(base):
         return None
@@ -39,17 +54,21 @@ def latest_snapshot_folder(spark: SparkSession, root: str) -> str | None:
         reverse=True,
     )
     for batch in batches:
-        attempts = fs.listStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{batch}"))
-        for attempt in attempts:
-            done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{attempt.getPath().toString()}/_SUCCESS")
-            if fs.exists(done):
-                return attempt.getPath().toString()
+        for attempt in fs.listStatus(_path(spark, f"{root}/{batch}")):
+            folder = attempt.getPath().toString()
+            if fs.exists(_path(spark, f"{folder}/{MARKER}")):
+                return folder, int(batch.split("=", 1)[1])
     return None
 
 
-def read_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The table's current content (empty with `schema` before the first batch)."""
+def latest_snapshot_folder(spark: SparkSession, root: str) -> str | None:
+    found = latest_snapshot(spark, root)
+    return None if found is None else found[0]
+
+
+def read_snapshot(spark: SparkSession, root: str, schema: T.StructType, part: str = "data") -> DataFrame:
+    """One part of the table's current content (empty with `schema` before the first batch)."""
     folder = latest_snapshot_folder(spark, root)
     if folder is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(folder)
+    return spark.read.schema(schema).parquet(f"{folder}/{part}")
