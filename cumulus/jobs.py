@@ -346,10 +346,11 @@ def answer_logged_requests(spark: SparkSession, root: str) -> DataFrame:
     datasets = checked.select(
         "content_key", "dataset_key", F.col("request_day").alias("run_date"), *calls.dataset_parameters(checked)
     ).dropDuplicates(["dataset_key", "run_date"])
-    records = answer_records(read_panel(spark, root), datasets)
-    return checked.select("request_id", "content_key", "dataset_key", F.col("request_day").alias("run_date")).join(
-        records.drop("content_key"), ["dataset_key", "run_date"], "inner"
-    ).select("request_id", "content_key", "dataset_key", "run_date", "record")
+    records = answer_records(read_panel(spark, root), datasets).alias("r")
+    asked = checked.select("request_id", "content_key", "dataset_key", F.col("request_day").alias("run_date")).alias("c")
+    on_day = F.col("r.run_date").isNull() | (F.col("r.run_date") == F.col("c.run_date"))
+    joined = asked.join(records, (F.col("c.dataset_key") == F.col("r.dataset_key")) & on_day, "inner")
+    return joined.select("c.request_id", "c.content_key", "c.dataset_key", "c.run_date", "r.record")
 
 
 # --- output -----------------------------------------------------------------

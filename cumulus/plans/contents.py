@@ -8,7 +8,9 @@ is one job however many datasets are requested.
 `datasets` frames carry `dataset_key`, `run_date` (the day the result is
 for, which is "today" for the contents that depend on it), `content_key` and
 the canonical parameters `country`, `country_list` (sorted distinct items) and
-`start_date` (a date).
+`start_date` (a date). Results carry `dataset_key` and `run_date`; contents
+that take no parameters and do not depend on the day are computed once, keyed
+by their identity, with a NULL `run_date` that stands for every day.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from cumulus.operators import (
     latest_totals,
 )
 from cumulus.plans import reports
+from cumulus.plans.requests import content_identity
 
 KEYS = ["dataset_key", "run_date"]
 
@@ -42,9 +45,14 @@ def _by_country_date(datasets: DataFrame) -> DataFrame:
     return datasets.select(*KEYS, F.col("country").alias(COUNTRY), F.col("start_date").alias("as_of"))
 
 
+def _for_every_day(content_key: str, rows: DataFrame) -> DataFrame:
+    return rows.select(
+        content_identity(content_key).alias("dataset_key"), F.lit(None).cast("date").alias("run_date"), "*"
+    )
+
+
 def _countries_ranking(panel: DataFrame, datasets: DataFrame) -> DataFrame:
-    ranking = reports.countries_ranking(panel).withColumn("content_key", F.lit("countries_ranking"))
-    return datasets.select(*KEYS, "content_key").join(ranking, "content_key").drop("content_key")
+    return _for_every_day("countries_ranking", reports.countries_ranking(panel))
 
 
 def _country_summary(panel: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -78,8 +86,7 @@ def _countries(panel: DataFrame, datasets: DataFrame) -> DataFrame:
 
 
 def _countries_all_time(panel: DataFrame, datasets: DataFrame) -> DataFrame:
-    every = panel.select(COUNTRY).distinct().withColumn("content_key", F.lit("countries_all_time"))
-    return datasets.select(*KEYS, "content_key").join(every, "content_key").drop("content_key")
+    return _for_every_day("countries_all_time", panel.select(COUNTRY).distinct())
 
 
 def _country_latest_date(panel: DataFrame, datasets: DataFrame) -> DataFrame:

@@ -53,6 +53,27 @@ def validation_status(frame: DataFrame) -> Column:
     )
 
 
+def identity_key(content_key: Column, country: Column, country_list: Column, start_date: Column) -> Column:
+    """SHA-256 of the canonical JSON form of a dataset's content and parameters.
+
+    `country_list` must already be the sorted set of distinct items and
+    `start_date` a date; parameters the content does not take are NULL.
+    """
+    canonical = F.struct(
+        content_key.cast("string").alias("content_key"),
+        country.cast("string").alias("country"),
+        country_list.cast("array<string>").alias("country_list"),
+        start_date.cast("date").alias("start_date"),
+    )
+    return F.sha2(F.to_json(canonical, {"ignoreNullFields": "false"}), 256)
+
+
+def content_identity(content_key: str) -> Column:
+    """Dataset identity of a content that takes no parameters."""
+    none = F.lit(None)
+    return identity_key(F.lit(content_key), none, none, none)
+
+
 def dataset_identity(frame: DataFrame) -> Column:
     """Stable text key of the dataset that answers a validated call.
 
@@ -62,13 +83,8 @@ def dataset_identity(frame: DataFrame) -> Column:
     Parameters the content does not take are ignored. The key is a SHA-256 of
     a canonical JSON form, so it is the same in every run.
     """
-    canonical = F.struct(
-        F.col("content_key").alias("content_key"),
-        F.when(_takes("country"), F.col("country")).alias("country"),
-        F.when(_takes("country_list"), F.array_sort(F.array_distinct(F.col("country_list")))).alias("country_list"),
-        F.when(_takes("start_date"), request_date(F.col("start_date"))).alias("start_date"),
-    )
-    return F.sha2(F.to_json(canonical, {"ignoreNullFields": "false"}), 256)
+    country, country_list, start_date = dataset_parameters(frame)
+    return identity_key(F.col("content_key"), country, country_list, start_date)
 
 
 def dataset_parameters(frame: DataFrame) -> list[Column]:
