@@ -7,7 +7,7 @@ aggregations or joins on reduced tables; none pairs rows with each other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.functions import utc_date
@@ -17,28 +17,51 @@ from cumulus.sources import CASE_REPORTS_SCHEMA
 ALL_COLUMNS = [f.name for f in CASE_REPORTS_SCHEMA.fields]
 
 
+def _fingerprint() -> Column:
+    """A 96-bit fingerprint of a whole row (64-bit xxHash and 32-bit Murmur3).
+
+    Identical rows always share it, so rows with a fingerprint seen once are
+    certainly unique; only rows whose fingerprint repeats need an exact check.
+    A collision between different rows only adds a candidate, never a result.
+    """
+    columns = [F.col(c) for c in ALL_COLUMNS]
+    return F.struct(F.xxhash64(*columns).alias("a"), F.hash(*columns).alias("b"))
+
+
+def repeated_row_groups(reports: DataFrame) -> DataFrame:
+    """Exact groups of rows equal in every column (NULL equal to NULL) with more than
+    one member, with `copies`.
+
+    Only fingerprints (not rows) are shuffled to find candidate groups, which
+    are few; the exact grouping then runs over the candidate rows alone. Both
+    aggregations combine map-side, so even one group of copies holding a large
+    share of the table never gathers its rows in one task.
+    """
+    marked = reports.withColumn("_fp", _fingerprint())
+    candidates = marked.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_fp")
+    suspects = marked.join(candidates, "_fp", "left_semi")
+    groups = suspects.groupBy(*ALL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return groups.where(F.col("copies") > 1)
+
+
 def identical_row_groups(reports: DataFrame) -> DataFrame:
     """Groups of rows equal in every column (NULL equal to NULL) with more than one copy."""
-    groups = reports.groupBy(*ALL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    return groups.where(F.col("copies") > 1).select(
-        "combined_key", DATE, "loaded_at", "confirmed", "deaths", "copies"
-    )
+    return repeated_row_groups(reports).select("combined_key", DATE, "loaded_at", "confirmed", "deaths", "copies")
 
 
 def panel_profile(reports: DataFrame) -> DataFrame:
     """One-row profile: size, NULL counts, distinct countries, date span and repeated rows.
 
-    Rows are first grouped by all columns (a map-side-combined aggregate), and
-    every figure is then read off the groups, so the table is scanned once and
-    no two aggregates need to be joined.
+    Counts come from one pass of partial aggregates; the number of repeated
+    rows (rows minus distinct rows) comes from the exact groups of copies,
+    found through row fingerprints so that whole rows are never shuffled.
     """
-    groups = reports.groupBy(*ALL_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
 
-    def nulls(column: str):
-        return F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("_n"))), F.lit(0)).cast("bigint")
+    def nulls(column: str) -> Column:
+        return F.count(F.when(F.col(column).isNull(), F.lit(1)))
 
-    return groups.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
+    counts = reports.agg(
+        F.count(F.lit(1)).alias("rows"),
         nulls(COUNTRY).alias("null_country"),
         nulls(TERRITORY).alias("null_territory"),
         nulls(DATE).alias("null_date"),
@@ -47,7 +70,15 @@ def panel_profile(reports: DataFrame) -> DataFrame:
         F.count_distinct(COUNTRY).alias("countries"),
         F.min(DATE).alias("min_date"),
         F.max(DATE).alias("max_date"),
-        (F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
+    )
+    repeated = repeated_row_groups(reports).agg(F.sum(F.col("copies") - 1).alias("repeated_rows"))
+    both = counts.unionByName(repeated, allowMissingColumns=True)
+    figures = ["rows", "null_country", "null_territory", "null_date", "null_confirmed", "null_deaths", "countries"]
+    return both.agg(
+        *[F.max(c).alias(c) for c in figures],
+        F.max("min_date").alias("min_date"),
+        F.max("max_date").alias("max_date"),
+        F.coalesce(F.sum("repeated_rows"), F.lit(0)).cast("bigint").alias("repeated_rows"),
     )
 
 
