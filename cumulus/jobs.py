@@ -19,10 +19,19 @@ import argparse
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cumulus.functions import (
+    date_text,
+    increase_contrast,
+    months_before,
+    parse_date_argument,
+    percent_rate,
+    request_date,
+    safe_divide,
+)
 from cumulus.operators import rows_on_country_latest, rows_on_table_latest
 from cumulus.plans import batch, history, incremental, quality, refresh, reports
 from cumulus.plans import requests as calls
@@ -30,7 +39,6 @@ from cumulus.plans.contents import answer_records
 from cumulus.session import work_folder
 from cumulus.sinks import busiest_request_day, export_json, publish_daily, read_json_records
 from cumulus.sources import (
-    PANEL_SCHEMA,
     load_panel,
     read_case_reports,
     read_catalog,
@@ -408,6 +416,151 @@ def resume_interrupted_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh.resume_interrupted_refresh(read_refresh_runs(spark, root))
 
 
+# --- building blocks, each shown on the stored tables ------------------------
+
+
+def project_derive(spark: SparkSession, root: str) -> DataFrame:
+    """Every panel row with renamed and derived columns: territory, report date text and
+    the row's own death rate."""
+    panel = read_panel(spark, root)
+    return panel.select(
+        "country_region",
+        F.col("province_state").alias("territory"),
+        date_text(F.col("date")).alias("report_date"),
+        "confirmed",
+        "deaths",
+        percent_rate(F.col("deaths"), F.col("confirmed")).alias("drate"),
+    )
+
+
+def filter_country(spark: SparkSession, root: str, country: str = SAMPLE_COUNTRY) -> DataFrame:
+    """Panel rows of one country (exact, case-sensitive text)."""
+    return read_panel(spark, root).where(F.col("country_region") == F.lit(country))
+
+
+def filter_country_list(spark: SparkSession, root: str, country_list: Sequence[str] = SAMPLE_COUNTRY_LIST) -> DataFrame:
+    """Panel rows of the listed countries; repeated items do not repeat rows."""
+    items = sorted({c for c in country_list if c is not None})
+    panel = read_panel(spark, root)
+    return panel.where(F.col("country_region").isin(items)) if items else panel.where(F.lit(False))
+
+
+def filter_has_territory(spark: SparkSession, root: str) -> DataFrame:
+    """Panel rows with a named territory."""
+    return read_panel(spark, root).where(F.col("province_state").isNotNull())
+
+
+def filter_country_date(
+    spark: SparkSession, root: str, country: str = SAMPLE_COUNTRY, day: str = SAMPLE_START_DATE
+) -> DataFrame:
+    """Panel rows of one country on one date."""
+    when = parse_date_argument(day)
+    return read_panel(spark, root).where((F.col("country_region") == F.lit(country)) & (F.col("date") == F.lit(when)))
+
+
+def filter_on_or_before(spark: SparkSession, root: str, day: str = SAMPLE_START_DATE) -> DataFrame:
+    """Panel rows dated on or before a date (the bound reaches the scan)."""
+    return read_panel(spark, root).where(F.col("date") <= F.lit(parse_date_argument(day)))
+
+
+def filter_current_year(spark: SparkSession, root: str, today: str = SAMPLE_TODAY) -> DataFrame:
+    """Panel rows dated on or after 1 January of today's year, later dates included."""
+    day = parse_date_argument(today)
+    return read_panel(spark, root).where(F.col("date") >= F.lit(_dt.date(day.year, 1, 1)))
+
+
+def agg_max_date(spark: SparkSession, root: str) -> DataFrame:
+    """One row: the greatest report date of the table (NULL for an empty table)."""
+    return read_panel(spark, root).agg(F.max("date").alias("max_date"))
+
+
+def agg_max_date_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Greatest report date per country (NULL country is a group)."""
+    return read_panel(spark, root).groupBy("country_region").agg(F.max("date").alias("max_date"))
+
+
+def agg_total(spark: SparkSession, root: str) -> DataFrame:
+    """One row: total cases and deaths over the table-wide latest snapshot."""
+    snapshot = rows_on_table_latest(read_panel(spark, root))
+    return snapshot.agg(F.sum("confirmed").alias("total_confirmed"), F.sum("deaths").alias("total_dead"))
+
+
+def agg_totals_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Totals per territory (NULL is a group) over the table-wide latest snapshot."""
+    snapshot = rows_on_table_latest(read_panel(spark, root))
+    return snapshot.groupBy(F.col("province_state").alias("territory")).agg(
+        date_text(F.max("date")).alias("latest"),
+        F.sum("confirmed").alias("total_confirmed"),
+        F.sum("deaths").alias("total_dead"),
+    )
+
+
+def agg_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Totals and row counts per country and report date."""
+    return history.daily_country_totals(read_panel(spark, root))
+
+
+def agg_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct territory values, NULL included."""
+    return read_panel(spark, root).select(F.col("province_state").alias("territory")).distinct()
+
+
+def sort_ascending(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct territory values in ascending order, NULL first."""
+    return agg_distinct(spark, root).orderBy(F.asc_nulls_first("territory"))
+
+
+def sort_date_territory(spark: SparkSession, root: str, country: str = SAMPLE_COUNTRY) -> DataFrame:
+    """One country's daily territory totals, newest date first, then territory ascending."""
+    rows = history.daily_territory_totals(read_panel(spark, root).where(F.col("country_region") == F.lit(country)))
+    return rows.orderBy(F.desc("date"), F.asc_nulls_first("territory"))
+
+
+def fn_safe_divide(spark: SparkSession, root: str) -> DataFrame:
+    """Deaths per case for every country and report date; NULL for a zero or NULL divisor."""
+    daily = history.daily_country_totals(read_panel(spark, root))
+    return daily.select("country_region", "date", safe_divide(F.col("total_dead"), F.col("total_confirmed")).alias("ratio"))
+
+
+def fn_percent_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Death rate in percent for every country and report date."""
+    daily = history.daily_country_totals(read_panel(spark, root))
+    return daily.select("country_region", "date", percent_rate(F.col("total_dead"), F.col("total_confirmed")).alias("drate"))
+
+
+def fn_increase_contrast(spark: SparkSession, root: str) -> DataFrame:
+    """How each increase in cases compares with the one before it: (a - b) / (a + b)."""
+    increases = history.daily_new_counts(read_panel(spark, root))
+    before = F.lag("new_confirmed").over(Window.partitionBy("country_region").orderBy("date"))
+    return increases.select(
+        "country_region", "date", "new_confirmed", before.alias("previous_new_confirmed")
+    ).select(
+        "country_region", "date", increase_contrast(F.col("new_confirmed"), F.col("previous_new_confirmed")).alias("contrast")
+    )
+
+
+def fn_months_before(spark: SparkSession, root: str) -> DataFrame:
+    """Every report date with the dates one and two calendar months before (clamped to month end)."""
+    dates = read_panel(spark, root).where(F.col("date").isNotNull()).select("date").distinct()
+    return dates.select(
+        "date", months_before(F.col("date"), 1).alias("one_month_before"), months_before(F.col("date"), 2).alias("two_months_before")
+    )
+
+
+def fn_year_diff(spark: SparkSession, root: str, today: str = SAMPLE_TODAY) -> DataFrame:
+    """Calendar-year boundaries between each country's latest report and today."""
+    day = parse_date_argument(today)
+    latest = read_panel(spark, root).where(F.col("country_region").isNotNull()).groupBy("country_region").agg(
+        F.max("date").alias("latest_date")
+    )
+    return latest.select("country_region", "latest_date", (F.lit(day.year) - F.year("latest_date")).alias("years_behind"))
+
+
+def fn_datetime_to_date(spark: SparkSession, root: str) -> DataFrame:
+    """Every call's start_date text with its date part, NULL when the text is not a valid date."""
+    return read_requests(spark, root).select("request_id", "start_date", request_date(F.col("start_date")).alias("start_day"))
+
+
 SAMPLE_LOAD_CUTOFF = _dt.datetime(2022, 6, 1, tzinfo=_dt.timezone.utc)
 
 
@@ -505,6 +658,37 @@ JOBS = {
     "resume_interrupted_refresh": resume_interrupted_refresh,
     "incremental_refresh_daily_totals": incremental_refresh_daily_totals,
     "upsert_latest_summary": upsert_latest_summary,
+    "project_derive": project_derive,
+    "filter_country": filter_country,
+    "filter_country_list": filter_country_list,
+    "filter_has_territory": filter_has_territory,
+    "filter_country_date": filter_country_date,
+    "filter_on_or_before": filter_on_or_before,
+    "filter_current_year": filter_current_year,
+    "agg_max_date": agg_max_date,
+    "agg_max_date_by_country": agg_max_date_by_country,
+    "agg_total": agg_total,
+    "agg_totals_by_key": agg_totals_by_key,
+    "agg_daily_totals": agg_daily_totals,
+    "agg_distinct": agg_distinct,
+    "sort_ascending": sort_ascending,
+    "sort_date_territory": sort_date_territory,
+    "fn_safe_divide": fn_safe_divide,
+    "fn_percent_rate": fn_percent_rate,
+    "fn_increase_contrast": fn_increase_contrast,
+    "fn_months_before": fn_months_before,
+    "fn_year_diff": fn_year_diff,
+    "fn_datetime_to_date": fn_datetime_to_date,
+    "scan_panel": load_panel_job,
+    "join_latest_snapshot": table_latest_snapshot_rows,
+    "join_latest_per_country": latest_snapshot_rows,
+    "join_period_snapshots": period_snapshots,
+    "join_as_of": as_of_snapshot_rows,
+    "top_k": countries_ranking,
+    "fn_period_increase": daily_new_counts,
+    "fn_day_diff": reporting_lag,
+    "fn_date_to_string": latest_date_all_countries,
+    "publish_daily": publish_daily_contents,
 }
 
 

@@ -40,14 +40,29 @@ def sql_literal(value: object) -> str:
     raise TypeError(f"no SQL literal for {type(value).__name__}")
 
 
+# Reports that are another report under a second name share its reference SQL.
+SAME_AS = {
+    "scan_panel": "load_panel",
+    "join_latest_snapshot": "table_latest_snapshot_rows",
+    "join_latest_per_country": "latest_snapshot_rows",
+    "join_period_snapshots": "period_snapshots",
+    "join_as_of": "as_of_snapshot_rows",
+    "top_k": "countries_ranking",
+    "fn_period_increase": "daily_new_counts",
+    "fn_day_diff": "reporting_lag",
+    "fn_date_to_string": "latest_date_all_countries",
+}
+
+
 def names() -> list[str]:
     """Reports that have reference SQL."""
-    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
+    files = [p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql")]
+    return sorted(files + list(SAME_AS))
 
 
 def reference_sql(name: str, **parameters: object) -> str:
     """The reference SQL of report `name` with parameters filled in (sample values by default)."""
-    text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    text = resources.files(__name__).joinpath(f"{SAME_AS.get(name, name)}.sql").read_text()
     values = {**SAMPLE_PARAMETERS, **parameters}
     return re.sub(r"\$\{(\w+)\}", lambda m: sql_literal(values[m.group(1)]), text)
 

@@ -15,6 +15,7 @@ WRITING = {
     "serve_countries_route",
     "export_json",
     "publish_daily_contents",
+    "publish_daily",
     "incremental_refresh_daily_totals",
     "upsert_latest_summary",
 }
