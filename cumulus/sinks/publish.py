@@ -117,18 +117,23 @@ def publish_datasets(
     datasets: DataFrame,
     root: str,
     on_error: str = "raise",
+    republish: bool = False,
 ) -> DataFrame:
     """Compute and store every dataset of `datasets` not yet published for its run date,
     then return the manifest entries of all of them.
 
     `on_error="keep"` logs a failing content and goes on with the others, so
     the previous version of its datasets stays served and the next run retries
-    them; the default raises.
+    them; the default raises. `republish=True` writes a new version even when
+    one exists for the day (new data arrived).
     """
     if on_error not in ("raise", "keep"):
         raise ValueError("on_error must be 'raise' or 'keep'")
-    stored = read_manifest(spark, root).select("dataset_key", "run_date")
-    todo = datasets.join(stored, ["dataset_key", "run_date"], "left_anti").persist()
+    if republish:
+        todo = datasets.persist()
+    else:
+        stored = read_manifest(spark, root).select("dataset_key", "run_date")
+        todo = datasets.join(stored, ["dataset_key", "run_date"], "left_anti").persist()
     try:
         pending = [(r["content_key"], r["run_date"]) for r in todo.select("content_key", "run_date").distinct().collect()]
         for content_key, run_date in sorted(pending):

@@ -114,3 +114,53 @@ def test_streamed_cache_classification_matches_the_replay(spark, scratch):
     want = replay_request_cache(spark.createDataFrame(calls, CONTENT_REQUESTS_SCHEMA), catalog)
     assert_same_rows(got, [tuple(r) for r in want.collect()])
     assert any(r[2] == "hit" for r in got) and any(r[2] == "miss" for r in got)
+
+
+def test_arrivals_republish_only_the_affected_datasets(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from cumulus.plans.requests import identity_key
+    from cumulus.sinks import read_dataset, read_manifest, served_entries
+    from cumulus.streaming import publish_on_arrival
+
+    day = dt.date(2021, 4, 1)
+    wanted = spark.createDataFrame(
+        [
+            ("country_summary", "Alba", None, "Country snapshot"),
+            ("country_summary", "Bora", None, "Country snapshot"),
+            ("country_list_summary", None, ["Alba"], "Several countries"),
+            ("countries_all_time", None, None, "Every country"),
+        ],
+        "content_key string, country string, country_list array<string>, title string",
+    ).select(
+        "content_key", "title", "country", "country_list", F.lit(None).cast("date").alias("start_date"),
+    )
+    wanted = wanted.withColumn(
+        "dataset_key", identity_key(F.col("content_key"), F.col("country"), F.col("country_list"), F.col("start_date"))
+    )
+    rows = months_of_reports()
+    alba_and_bora = [r for r in rows if r[5] < dt.date(2021, 3, 1)]
+    bora_only = [r for r in rows if r[5] >= dt.date(2021, 3, 1) and r[0] == "Bora"]
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    land(spark, alba_and_bora, CASE_REPORTS_SCHEMA, landing, 1)
+    land(spark, bora_only, CASE_REPORTS_SCHEMA, landing, 2)
+    stream = stream_reports.read_report_stream(spark, landing, files_per_trigger=1)
+    publish_on_arrival.start_publish_on_arrival(
+        stream, wanted, f"{scratch}/published", f"{scratch}/state", f"{scratch}/checkpoint", run_date=day
+    ).awaitTermination()
+
+    versions = {}
+    for r in read_manifest(spark, f"{scratch}/published").collect():
+        versions[(r["content_key"], r["country"])] = versions.get((r["content_key"], r["country"]), 0) + 1
+    assert versions == {
+        ("country_summary", "Alba"): 1,
+        ("country_summary", "Bora"): 2,
+        ("country_list_summary", None): 1,
+        ("countries_all_time", None): 2,
+    }
+    panel = spark.createDataFrame(alba_and_bora + bora_only, CASE_REPORTS_SCHEMA).select(
+        "country_region", "province_state", "date", "confirmed", "deaths")
+    served = {(r["content_key"], r["country"]): r.asDict() for r in served_entries(spark, f"{scratch}/published").collect()}
+    bora = [tuple(r) for r in read_dataset(spark, f"{scratch}/published", served[("country_summary", "Bora")]).collect()]
+    assert_same_rows(bora, [tuple(r) for r in reports.country_summary(panel, "Bora").collect()])
