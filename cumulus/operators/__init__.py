@@ -6,6 +6,7 @@ from cumulus.operators.snapshots import (
     TERRITORY,
     as_of_dates,
     attach_totals,
+    compact_panel,
     daily_totals,
     evolution_figures,
     latest_dates,
@@ -22,6 +23,7 @@ __all__ = [
     "TERRITORY",
     "as_of_dates",
     "attach_totals",
+    "compact_panel",
     "daily_totals",
     "evolution_figures",
     "latest_dates",

@@ -52,6 +52,20 @@ def daily_totals(panel: DataFrame, by: Sequence[str] = (COUNTRY,)) -> DataFrame:
     )
 
 
+def compact_panel(panel: DataFrame) -> DataFrame:
+    """The panel reduced to one row per (country, territory, date), measures summed.
+
+    Every report here depends on the panel only through these sums (a sum of
+    sums is the sum, and a group whose values are all NULL stays NULL), so a
+    job computing many reports can scan the raw rows once and run them all
+    over this much smaller table. NULL keys are kept as groups. Row counts are
+    not preserved; jobs that count rows use the raw panel.
+    """
+    return panel.groupBy(COUNTRY, TERRITORY, DATE).agg(
+        F.sum("confirmed").alias("confirmed"), F.sum("deaths").alias("deaths")
+    )
+
+
 def latest_dates(panel_or_daily: DataFrame, name: str = "latest_date") -> DataFrame:
     """Greatest report date per country (countries with no dated row are absent)."""
     return (

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.functions import date_text, percent_rate, utc_date
-from cumulus.operators import COUNTRY, DATE, TERRITORY, as_of_dates, daily_totals
+from cumulus.operators import COUNTRY, DATE, TERRITORY, as_of_dates, compact_panel, daily_totals
 from cumulus.plans.contents import countries_by_day, evolution_as_of_frames, territory_as_of_frames
 from cumulus.plans.reports import BASELINES, evolution_all_countries, summary_all_countries
 from cumulus.plans.requests import dated_requests
+from cumulus.session import materialize
 
 
 def _resolved(daily: DataFrame, calls: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def totals_as_of_batch(panel: DataFrame, requests: DataFrame) -> DataFrame:
     country's latest report on or before the date; one row per call, NULLs when
     nothing matches."""
     calls = dated_requests(requests)
-    daily = daily_totals(panel)
+    daily = materialize(daily_totals(panel))
     resolved = _resolved(daily, calls)
     totals = resolved.join(
         daily.select(COUNTRY, F.col(DATE).alias("found_date"), "total_confirmed", "total_dead"),
@@ -87,7 +88,7 @@ def evolution_as_of_batch(panel: DataFrame, requests: DataFrame) -> DataFrame:
     ('as_of'). No row where a comparison date has no rows.
     """
     calls = dated_requests(requests).where(F.col("content_key") == "country_closest_date_total")
-    figures = evolution_as_of_frames(daily_totals(panel), calls, BASELINES)
+    figures = evolution_as_of_frames(materialize(daily_totals(panel)), calls, BASELINES)
     return calls.select("request_id", COUNTRY, "as_of").join(figures, [COUNTRY, "as_of"], "inner").select(
         "request_id",
         "baseline",
@@ -106,7 +107,7 @@ def evolution_as_of_batch(panel: DataFrame, requests: DataFrame) -> DataFrame:
 def territory_as_of_batch(panel: DataFrame, requests: DataFrame) -> DataFrame:
     """Per-territory as-of totals for every logged territory as-of call."""
     calls = dated_requests(requests).where(F.col("content_key") == "country_closest_date_total_by_territory")
-    rows = territory_as_of_frames(panel, calls)
+    rows = territory_as_of_frames(materialize(compact_panel(panel)), calls)
     return calls.select("request_id", COUNTRY, "as_of").join(rows, [COUNTRY, "as_of"], "inner").select(
         "request_id", "latest_date", "territory", "total_confirmed", "total_dead", "drate"
     )

@@ -27,12 +27,14 @@ from cumulus.operators import (
     TERRITORY,
     as_of_dates,
     attach_totals,
+    compact_panel,
     daily_totals,
     evolution_figures,
     latest_totals,
 )
 from cumulus.plans import reports
 from cumulus.plans.requests import content_identity
+from cumulus.session import materialize
 
 KEYS = ["dataset_key", "run_date"]
 
@@ -233,7 +235,14 @@ def content_rows(panel: DataFrame, content_key: str, datasets: DataFrame) -> Dat
 
 def answer_records(panel: DataFrame, datasets: DataFrame) -> DataFrame:
     """Rows of every content for every dataset, each row as a JSON record with NULL
-    members kept: dataset_key, run_date, content_key, record."""
+    members kept: dataset_key, run_date, content_key, record.
+
+    The raw panel is scanned once: it is reduced to per-(country, territory,
+    date) sums, which every content depends on, and that small table feeds
+    all fifteen contents.
+    """
+    panel = materialize(compact_panel(panel))
+    datasets = materialize(datasets)
     frames = []
     for key in CONTENTS:
         rows = content_rows(panel, key, datasets)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.functions import date_text, months_before, parse_date_argument, percent_rate, today_utc
+from cumulus.session import materialize
 from cumulus.operators import (
     COUNTRY,
     DATE,
@@ -158,8 +159,8 @@ def territory_totals_all_countries(panel: DataFrame) -> DataFrame:
     territory is its own row.
     """
     by_territory = daily_totals(panel, by=(COUNTRY, TERRITORY))
-    latest = by_territory.groupBy(COUNTRY).agg(F.max(DATE).alias(DATE))
-    on_latest = by_territory.join(latest, [COUNTRY, DATE], "inner")
+    country_latest = F.max(DATE).over(Window.partitionBy(COUNTRY))
+    on_latest = by_territory.withColumn("_latest", country_latest).where(F.col(DATE) == F.col("_latest"))
     return on_latest.select(
         COUNTRY,
         F.col(TERRITORY).alias("territory"),
@@ -291,7 +292,7 @@ def evolution_history(panel: DataFrame) -> DataFrame:
     totals one and two months earlier; the daily totals have one row per key,
     so the joins never multiply rows.
     """
-    daily = daily_totals(panel)
+    daily = materialize(daily_totals(panel))
     frame = daily.select(
         COUNTRY,
         DATE,
@@ -383,8 +384,8 @@ def country_closest_date_total_by_territory(panel: DataFrame, country: str, star
     day = parse_date_argument(start_date)
     before = _of_country(panel, country).where(F.col(DATE) <= F.lit(day))
     by_territory = daily_totals(before, by=(COUNTRY, TERRITORY))
-    as_of = by_territory.groupBy(COUNTRY).agg(F.max(DATE).alias(DATE))
-    on_as_of = by_territory.join(as_of, [COUNTRY, DATE], "inner")
+    as_of = F.max(DATE).over(Window.partitionBy(COUNTRY))
+    on_as_of = by_territory.withColumn("_as_of", as_of).where(F.col(DATE) == F.col("_as_of"))
     return on_as_of.select(
         date_text(F.col(DATE)).alias("latest_date"),
         F.col(TERRITORY).alias("territory"),

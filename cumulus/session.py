@@ -58,3 +58,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/cumulus-{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(frame):
+    """Compute an intermediate result once for several uses in the same job.
+
+    Meant for small, reduced tables (per country and day), not raw rows. When
+    the session names a shared ``spark.checkpoint.dir`` the result is written
+    there with ``checkpoint()``, which also cuts its lineage and survives the
+    loss of executors; otherwise it is cached.
+    """
+    spark = frame.sparkSession
+    has_folder = False
+    try:
+        has_folder = bool(spark.sparkContext.getCheckpointDir())
+    except Exception:
+        has_folder = False
+    if has_folder:
+        return frame.checkpoint(eager=True)
+    return frame.cache()

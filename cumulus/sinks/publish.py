@@ -27,7 +27,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cumulus.operators import compact_panel
 from cumulus.plans.contents import content_rows
+from cumulus.session import materialize
 from cumulus.plans.requests import STATUS_OK, checked_requests, dataset_parameters
 
 log = logging.getLogger(__name__)
@@ -129,6 +131,9 @@ def publish_datasets(
     """
     if on_error not in ("raise", "keep"):
         raise ValueError("on_error must be 'raise' or 'keep'")
+    # Every content depends on the panel only through its per-(country,
+    # territory, date) sums: reduce once, and let all contents read that.
+    panel = compact_panel(panel)
     if republish:
         todo = datasets.persist()
     else:
@@ -136,6 +141,14 @@ def publish_datasets(
         todo = datasets.join(stored, ["dataset_key", "run_date"], "left_anti").persist()
     try:
         pending = [(r["content_key"], r["run_date"]) for r in todo.select("content_key", "run_date").distinct().collect()]
+        if pending:
+            try:
+                panel = materialize(panel)
+            except Exception:
+                if on_error == "raise":
+                    raise
+                log.exception("reading the panel failed; previous versions stay served")
+                pending = []
         for content_key, run_date in sorted(pending):
             own = todo.where((F.col("content_key") == content_key) & (F.col("run_date") == F.lit(run_date)))
             try:
