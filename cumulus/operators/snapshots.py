@@ -112,7 +112,7 @@ def rows_on_table_latest(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(DATE) == table_latest_date(rows))
 
 
-def period_snapshots(daily: DataFrame, base: Column | None = None) -> DataFrame:
+def period_snapshots(daily: DataFrame) -> DataFrame:
     """Per country, totals on its latest date and on the dates one and two months before.
 
     `daily` is the output of :func:`daily_totals` by country. The two earlier

@@ -35,18 +35,6 @@ from cumulus.operators import (
     table_latest_date,
 )
 
-EVOLUTION_COLUMNS = [
-    "country_region",
-    "latest_date",
-    "total_confirmed",
-    "total_dead",
-    "drate",
-    "inc_m_confirmed",
-    "inc_m_dead",
-    "rate_inc_c_m2",
-    "rate_inc_d_m2",
-]
-
 BASELINES = ("latest", "as_of")
 
 

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from cumulus.functions import request_date, utc_date
 
-PARAMETER_COLUMNS = ("country", "country_list", "start_date")
-
 STATUS_OK = "ok"
 
 

@@ -5,7 +5,6 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cumulus.sinks import publish_daily, read_dataset, read_manifest, served_entries
 from cumulus.sources import CONTENT_CATALOG_SCHEMA, CONTENT_REQUESTS_SCHEMA
