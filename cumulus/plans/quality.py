@@ -12,35 +12,48 @@ from pyspark.sql import functions as F
 
 from cumulus.functions import utc_date
 from cumulus.operators import COUNTRY, DATE, TERRITORY
+from cumulus.session import materialize
 from cumulus.sources import CASE_REPORTS_SCHEMA
 
 ALL_COLUMNS = [f.name for f in CASE_REPORTS_SCHEMA.fields]
 
 
 def _fingerprint() -> Column:
-    """A 96-bit fingerprint of a whole row (64-bit xxHash and 32-bit Murmur3).
+    """A 64-bit xxHash of a whole row.
 
-    Identical rows always share it, so rows with a fingerprint seen once are
+    Identical rows always share it, so rows whose fingerprint occurs once are
     certainly unique; only rows whose fingerprint repeats need an exact check.
     A collision between different rows only adds a candidate, never a result.
     """
-    columns = [F.col(c) for c in ALL_COLUMNS]
-    return F.struct(F.xxhash64(*columns).alias("a"), F.hash(*columns).alias("b"))
+    return F.xxhash64(*[F.col(c) for c in ALL_COLUMNS])
 
 
-def repeated_row_groups(reports: DataFrame) -> DataFrame:
+# Most candidate fingerprints broadcast to every task when looking up copies
+# (8 bytes each, so 64 MB at the limit).
+CANDIDATE_BROADCAST_LIMIT = 8_000_000
+
+
+def repeated_row_groups(reports: DataFrame, broadcast_limit: int = CANDIDATE_BROADCAST_LIMIT) -> DataFrame:
     """Exact groups of rows equal in every column (NULL equal to NULL) with more than
     one member, with `copies`.
 
-    Only fingerprints (not rows) are shuffled to find candidate groups, which
-    are few; the exact grouping then runs over the candidate rows alone. Both
-    aggregations combine map-side, so even one group of copies holding a large
-    share of the table never gathers its rows in one task.
+    First only 8-byte fingerprints are shuffled, to find those that repeat.
+    When there are at most `broadcast_limit` of them, they are broadcast and
+    the rows carrying them are picked out map-side, so only those rows are
+    shuffled for the exact grouping. Beyond the limit, copies are common
+    enough that one exact grouping of all rows is the cheaper plan. Both
+    aggregations combine map-side, so one group of copies holding a large share
+    of the table never gathers its rows in one task.
     """
     marked = reports.withColumn("_fp", _fingerprint())
-    candidates = marked.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_fp")
-    suspects = marked.join(candidates, "_fp", "left_semi")
-    groups = suspects.groupBy(*ALL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    candidates = materialize(
+        marked.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_fp")
+    )
+    if candidates.count() <= broadcast_limit:
+        rows = marked.join(F.broadcast(candidates), "_fp", "left_semi")
+    else:
+        rows = reports
+    groups = rows.groupBy(*ALL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") > 1)
 
 
@@ -67,15 +80,17 @@ def panel_profile(reports: DataFrame) -> DataFrame:
         nulls(DATE).alias("null_date"),
         nulls("confirmed").alias("null_confirmed"),
         nulls("deaths").alias("null_deaths"),
-        F.count_distinct(COUNTRY).alias("countries"),
         F.min(DATE).alias("min_date"),
         F.max(DATE).alias("max_date"),
     )
+    countries = (
+        reports.where(F.col(COUNTRY).isNotNull()).select(COUNTRY).distinct().agg(F.count(F.lit(1)).alias("countries"))
+    )
     repeated = repeated_row_groups(reports).agg(F.sum(F.col("copies") - 1).alias("repeated_rows"))
-    both = counts.unionByName(repeated, allowMissingColumns=True)
+    parts = counts.unionByName(countries, allowMissingColumns=True).unionByName(repeated, allowMissingColumns=True)
     figures = ["rows", "null_country", "null_territory", "null_date", "null_confirmed", "null_deaths", "countries"]
-    return both.agg(
-        *[F.max(c).alias(c) for c in figures],
+    return parts.agg(
+        *[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c) for c in figures],
         F.max("min_date").alias("min_date"),
         F.max("max_date").alias("max_date"),
         F.coalesce(F.sum("repeated_rows"), F.lit(0)).cast("bigint").alias("repeated_rows"),
