@@ -13,9 +13,9 @@ Scale notes that shape every function here:
 * After that reduction a country holds at most one row per calendar day, so
   windows partitioned by country hold a bounded number of rows however many
   locations report.
-* Small per-country tables are joined back on (country, date). Adaptive query
-  execution measures them at run time and broadcasts them only when they fit
-  its threshold; larger ones fall back to a sort-merge join with skew splitting.
+* Small per-country tables are joined back to raw rows on (country, date)
+  through :func:`cumulus.operators.joins.join_reduced`, which broadcasts them
+  only after checking their size and otherwise runs a shuffle join.
 """
 
 from __future__ import annotations
@@ -93,8 +93,10 @@ def latest_totals(daily: DataFrame) -> DataFrame:
 
 def rows_on_country_latest(rows: DataFrame) -> DataFrame:
     """Every row that lies on its own country's latest report date, repeats kept."""
+    from cumulus.operators.joins import join_reduced
+
     latest = latest_dates(rows).withColumnRenamed("latest_date", DATE)
-    return rows.join(latest, [COUNTRY, DATE], "inner").select(*rows.columns)
+    return join_reduced(rows, latest, [COUNTRY, DATE]).select(*rows.columns)
 
 
 def table_latest_date(rows: DataFrame) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cumulus.functions import date_text, percent_rate, utc_date
 from cumulus.operators import COUNTRY, DATE, TERRITORY, as_of_dates, compact_panel, daily_totals
+from cumulus.operators.joins import join_reduced
 from cumulus.plans.contents import countries_by_day, evolution_as_of_frames, territory_as_of_frames
 from cumulus.plans.reports import BASELINES, evolution_all_countries, summary_all_countries
 from cumulus.plans.requests import dated_requests
@@ -68,7 +69,7 @@ def as_of_snapshot_rows(reports: DataFrame, requests: DataFrame) -> DataFrame:
     rows = reports.where(F.col(COUNTRY).isNotNull() & F.col(DATE).isNotNull()).select(
         COUNTRY, TERRITORY, "combined_key", DATE, "confirmed", "deaths"
     )
-    matched = rows.join(resolved.withColumnRenamed("found_date", DATE), [COUNTRY, DATE], "inner")
+    matched = join_reduced(rows, resolved.withColumnRenamed("found_date", DATE), [COUNTRY, DATE])
     return matched.select(
         F.col(COUNTRY).alias("country"),
         "as_of",

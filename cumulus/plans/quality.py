@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cumulus.functions import utc_date
 from cumulus.operators import COUNTRY, DATE, TERRITORY
+from cumulus.operators.joins import join_reduced
 from cumulus.session import materialize
 from cumulus.sources import CASE_REPORTS_SCHEMA
 
@@ -125,7 +126,7 @@ def late_reports(reports: DataFrame) -> DataFrame:
     first_load = dated.groupBy(COUNTRY, DATE).agg(F.min("loaded_at").alias("_first_load"))
     later = Window.partitionBy(COUNTRY).orderBy(F.desc(DATE)).rowsBetween(Window.unboundedPreceding, -1)
     bound = first_load.select(COUNTRY, DATE, F.min("_first_load").over(later).alias("_later_first_load"))
-    joined = dated.join(bound, [COUNTRY, DATE], "inner")
+    joined = join_reduced(dated, bound, [COUNTRY, DATE])
     return joined.where(F.col("loaded_at") > F.col("_later_first_load")).select(
         COUNTRY,
         "combined_key",
