@@ -30,7 +30,7 @@ def closest_date_batch(panel: DataFrame, requests: DataFrame) -> DataFrame:
     on or before it, NULL when there is none."""
     calls = dated_requests(requests)
     resolved = _resolved(daily_totals(panel), calls)
-    return calls.join(resolved, [COUNTRY, "as_of"], "left").select(
+    return join_reduced(calls, resolved, [COUNTRY, "as_of"], "left").select(
         "request_id",
         F.col(COUNTRY).alias("country"),
         F.col("as_of").alias("start_date"),
@@ -50,7 +50,7 @@ def totals_as_of_batch(panel: DataFrame, requests: DataFrame) -> DataFrame:
         [COUNTRY, "found_date"],
         "left",
     )
-    return calls.join(totals, [COUNTRY, "as_of"], "left").select(
+    return join_reduced(calls, totals, [COUNTRY, "as_of"], "left").select(
         "request_id",
         F.col(COUNTRY).alias("country"),
         F.col("as_of").alias("start_date"),
@@ -90,7 +90,8 @@ def evolution_as_of_batch(panel: DataFrame, requests: DataFrame) -> DataFrame:
     """
     calls = dated_requests(requests).where(F.col("content_key") == "country_closest_date_total")
     figures = evolution_as_of_frames(materialize(daily_totals(panel)), calls, BASELINES)
-    return calls.select("request_id", COUNTRY, "as_of").join(figures, [COUNTRY, "as_of"], "inner").select(
+    asked = calls.select("request_id", COUNTRY, "as_of")
+    return join_reduced(asked, figures, [COUNTRY, "as_of"]).select(
         "request_id",
         "baseline",
         COUNTRY,
@@ -109,7 +110,8 @@ def territory_as_of_batch(panel: DataFrame, requests: DataFrame) -> DataFrame:
     """Per-territory as-of totals for every logged territory as-of call."""
     calls = dated_requests(requests).where(F.col("content_key") == "country_closest_date_total_by_territory")
     rows = territory_as_of_frames(materialize(compact_panel(panel)), calls)
-    return calls.select("request_id", COUNTRY, "as_of").join(rows, [COUNTRY, "as_of"], "inner").select(
+    asked = calls.select("request_id", COUNTRY, "as_of")
+    return join_reduced(asked, rows, [COUNTRY, "as_of"]).select(
         "request_id", "latest_date", "territory", "total_confirmed", "total_dead", "drate"
     )
 
@@ -121,7 +123,7 @@ def country_list_summary_batch(panel: DataFrame, requests: DataFrame) -> DataFra
         (F.col("content_key") == "country_list_summary") & F.col("country_list").isNotNull()
     ).select("request_id", F.explode(F.array_distinct("country_list")).alias(COUNTRY))
     summary = summary_all_countries(panel)
-    return calls.join(summary, COUNTRY, "inner").select(
+    return join_reduced(calls, summary, [COUNTRY]).select(
         "request_id", "latest", F.col(COUNTRY).alias("country"), "total_confirmed", "total_dead"
     )
 
