@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cumulus.functions import request_date
+from cumulus.plans.requests import identity_key
+
 IDENTITY = ["content_key", "country", "country_list", "start_date"]
 
 
@@ -60,3 +63,21 @@ def resume_interrupted_refresh(runs: DataFrame) -> DataFrame:
     return per_day.where(~F.col("_ok") & F.col("_bad")).select(
         "run_date", *IDENTITY, "attempts", "last_started_at"
     )
+
+
+def interrupted_datasets(runs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The datasets :func:`resume_interrupted_refresh` lists, in the form publication
+    takes: content key, identity, title, canonical parameters and run date."""
+    listed = resume_interrupted_refresh(runs).join(
+        F.broadcast(catalog.select("content_key", "title")), "content_key", "left"
+    )
+    start = request_date(F.col("start_date"))
+    return listed.select(
+        "content_key",
+        identity_key(F.col("content_key"), F.col("country"), F.col("country_list"), start).alias("dataset_key"),
+        "title",
+        "country",
+        "country_list",
+        start.alias("start_date"),
+        "run_date",
+    )

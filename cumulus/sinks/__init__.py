@@ -8,6 +8,7 @@ from cumulus.sinks.publish import (
     read_dataset,
     read_manifest,
     requested_datasets,
+    rerun_interrupted,
     served_entries,
 )
 
@@ -20,5 +21,6 @@ __all__ = [
     "read_json_records",
     "read_manifest",
     "requested_datasets",
+    "rerun_interrupted",
     "served_entries",
 ]

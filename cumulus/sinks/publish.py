@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from cumulus.operators import compact_panel
 from cumulus.plans.contents import content_rows
+from cumulus.plans.refresh import interrupted_datasets
 from cumulus.session import materialize
 from cumulus.plans.requests import STATUS_OK, checked_requests, dataset_parameters
 
@@ -205,3 +206,12 @@ def publish_daily(
     datasets = requested_datasets(requests, catalog, day)
     entries = publish_datasets(spark, panel, datasets, root, on_error=on_error)
     return entries.select("content_key", "country", "country_list", "start_date", "title", "run_date", "row_count")
+
+
+def rerun_interrupted(
+    spark: SparkSession, panel: DataFrame, runs: DataFrame, catalog: DataFrame, root: str
+) -> DataFrame:
+    """Publish exactly the datasets whose refresh failed or stopped on their run day and
+    that have no version for that day yet; datasets already published that day
+    are left untouched. Returns their manifest entries."""
+    return publish_datasets(spark, panel, interrupted_datasets(runs, catalog), root)

@@ -90,3 +90,29 @@ def test_failure_with_nothing_stored_raises(spark, tables, scratch):
     # Only contents that never read the broken column can have been published.
     published = {r["content_key"] for r in read_manifest(spark, f"{scratch}/published").collect()}
     assert published <= {"countries"}
+
+
+def test_rerun_publishes_only_the_interrupted_datasets(spark, tables, scratch):
+    from cumulus.sinks import rerun_interrupted
+    from cumulus.sources import REFRESH_RUNS_SCHEMA
+
+    panel, _, catalog = tables
+    started = dt.datetime(2021, 4, 1, 8, tzinfo=dt.timezone.utc)
+    runs = spark.createDataFrame(
+        [
+            (1, "country_summary", "Alba", None, None, DAY1, started, None, None, None, "v1"),
+            (2, "country_summary", "Bora", None, None, DAY1, started, started, "failed", None, "v2"),
+            (3, "country_summary", "Bora", None, None, DAY1, started, started, "succeeded", 1, "v3"),
+            (4, "countries_ranking", None, None, None, DAY1, started, started, "failed", None, "v4"),
+            (4, "countries_ranking", None, None, None, DAY1, started, started, "failed", None, "v4"),
+        ],
+        REFRESH_RUNS_SCHEMA,
+    )
+    entries = rerun_interrupted(spark, panel, runs, catalog, f"{scratch}/published")
+    assert sorted((r["content_key"], r["country"], r["row_count"]) for r in entries.collect()) == [
+        ("countries_ranking", None, 5),
+        ("country_summary", "Alba", 1),
+    ]
+    again = rerun_interrupted(spark, panel, runs, catalog, f"{scratch}/published")
+    assert again.count() == 2
+    assert read_manifest(spark, f"{scratch}/published").count() == 2
