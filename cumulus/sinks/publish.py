@@ -3,8 +3,11 @@
 Layout under a publication root (every write goes to a folder that did not
 exist before, so a failed write never damages what is already served)::
 
-    <root>/data/content_key=<k>/run_date=<day>/version=<v>/dataset_key=<id>/part-*.parquet
-    <root>/manifest/run_date=<day>/version=<v>/part-*.parquet
+    <root>/data/content_key=<k>/version=<v>/run_date=<day>/dataset_key=<id>/part-*.parquet
+    <root>/manifest/version=<v>/part-*.parquet
+
+(Contents that do not depend on the day are stored once per version with an
+empty run date, and serve every day of that version.)
 
 A manifest entry is written only after the data it points to has been written
 and read back, so a dataset is either fully published or not at all. Serving
@@ -12,9 +15,9 @@ picks, per dataset, its newest manifest entry; a failed or interrupted refresh
 leaves no entry and the previous version stays served, and since the dataset
 has no entry for the day it is computed again on the next run.
 
-All datasets of one content are computed in one job (see
-:mod:`cumulus.plans.contents`); the only loop on the driver is over the
-contents of the catalog, a fixed and small list.
+All datasets of one content, for every pending day, are computed and written
+in one job (see :mod:`cumulus.plans.contents`); the only loop on the driver
+is over the contents of the catalog, a fixed and small list.
 """
 
 from __future__ import annotations
@@ -85,11 +88,12 @@ def served_entries(spark: SparkSession, root: str, today: _dt.date | None = None
 
 def read_dataset(spark: SparkSession, root: str, entry: dict) -> DataFrame:
     """The stored rows of one manifest entry."""
-    path = f"{root}/data/content_key={entry['content_key']}/run_date={entry['run_date']}/version={entry['version']}"
+    path = f"{root}/data/content_key={entry['content_key']}/version={entry['version']}"
     rows = spark.read.parquet(path) if _exists(spark, path) else None
     if rows is None or "dataset_key" not in rows.columns:
         raise FileNotFoundError(path)
-    return rows.where(F.col("dataset_key") == entry["dataset_key"]).drop("dataset_key")
+    day = F.col("run_date").isNull() | (F.col("run_date") == F.lit(entry["run_date"]))
+    return rows.where((F.col("dataset_key") == entry["dataset_key"]) & day).drop("dataset_key", "run_date")
 
 
 def requested_datasets(requests: DataFrame, catalog: DataFrame, day: _dt.date) -> DataFrame:
@@ -141,7 +145,7 @@ def publish_datasets(
         stored = read_manifest(spark, root).select("dataset_key", "run_date")
         todo = datasets.join(stored, ["dataset_key", "run_date"], "left_anti").persist()
     try:
-        pending = [(r["content_key"], r["run_date"]) for r in todo.select("content_key", "run_date").distinct().collect()]
+        pending = sorted(r["content_key"] for r in todo.select("content_key").distinct().collect())
         if pending:
             try:
                 panel = materialize(panel)
@@ -150,14 +154,14 @@ def publish_datasets(
                     raise
                 log.exception("reading the panel failed; previous versions stay served")
                 pending = []
-        for content_key, run_date in sorted(pending):
-            own = todo.where((F.col("content_key") == content_key) & (F.col("run_date") == F.lit(run_date)))
+        for content_key in pending:
+            own = todo.where(F.col("content_key") == content_key)
             try:
-                _publish_content(spark, panel, content_key, run_date, own, root)
+                _publish_content(spark, panel, content_key, own, root)
             except Exception:
                 if on_error == "raise":
                     raise
-                log.exception("refresh of %s for %s failed; previous versions stay served", content_key, run_date)
+                log.exception("refresh of %s failed; previous versions stay served", content_key)
     finally:
         todo.unpersist()
     entries = read_manifest(spark, root)
@@ -166,29 +170,33 @@ def publish_datasets(
     return entries.join(datasets.select("dataset_key", "run_date"), ["dataset_key", "run_date"], "left_semi")
 
 
-def _publish_content(
-    spark: SparkSession, panel: DataFrame, content_key: str, run_date: _dt.date, datasets: DataFrame, root: str
-) -> None:
+def _publish_content(spark: SparkSession, panel: DataFrame, content_key: str, datasets: DataFrame, root: str) -> None:
     version = _new_version()
-    data_path = f"{root}/data/content_key={content_key}/run_date={run_date}/version={version}"
-    rows = content_rows(panel, content_key, datasets).drop("run_date")
-    rows.repartition("dataset_key").write.mode("errorifexists").partitionBy("dataset_key").parquet(data_path)
+    data_path = f"{root}/data/content_key={content_key}/version={version}"
+    rows = content_rows(panel, content_key, datasets)
+    (
+        rows.repartition("run_date", "dataset_key")
+        .write.mode("errorifexists")
+        .partitionBy("run_date", "dataset_key")
+        .parquet(data_path)
+    )
     written = spark.read.schema(rows.schema).parquet(data_path)
-    counts = written.groupBy("dataset_key").agg(F.count(F.lit(1)).alias("row_count"))
-    entries = datasets.join(counts, "dataset_key", "left").select(
-        "content_key",
-        "dataset_key",
-        "country",
-        "country_list",
-        "start_date",
-        "title",
-        "run_date",
-        F.lit(version).alias("version"),
-        F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
+    counts = written.groupBy("dataset_key", "run_date").agg(F.count(F.lit(1)).alias("row_count")).alias("c")
+    wanted = datasets.alias("d")
+    same_day = F.col("c.run_date").isNull() | (F.col("c.run_date") == F.col("d.run_date"))
+    matched = wanted.join(counts, (F.col("d.dataset_key") == F.col("c.dataset_key")) & same_day, "left")
+    entries = matched.select(
+        "d.content_key",
+        "d.dataset_key",
+        "d.country",
+        "d.country_list",
+        "d.start_date",
+        "d.title",
+        "d.run_date",
+        F.coalesce(F.col("c.row_count"), F.lit(0)).cast("bigint").alias("row_count"),
         F.current_timestamp().alias("published_at"),
     )
-    manifest_path = f"{root}/manifest/run_date={run_date}/version={version}"
-    entries.drop("run_date", "version").coalesce(1).write.mode("errorifexists").parquet(manifest_path)
+    entries.coalesce(1).write.mode("errorifexists").parquet(f"{root}/manifest/version={version}")
 
 
 def publish_daily(
