@@ -105,16 +105,35 @@ def refresh_daily_totals(spark: SparkSession, table: str, loads: Iterable[tuple[
     return [load_id for load_id, rows in loads if merge_load(spark, table, rows, load_id)]
 
 
+def _utc_midnight(day: _dt.date) -> _dt.datetime:
+    return _dt.datetime(day.year, day.month, day.day, tzinfo=_dt.timezone.utc)
+
+
+def loaded_between(reports: DataFrame, start: _dt.datetime | None, end: _dt.datetime | None) -> DataFrame:
+    """Rows with `start` <= loaded_at < `end` (either bound may be open).
+
+    Plain comparisons on the column reach the Parquet scan, so when files are
+    written in load order whole row groups outside the range are skipped.
+    """
+    if start is not None:
+        reports = reports.where(F.col("loaded_at") >= F.lit(start))
+    if end is not None:
+        reports = reports.where(F.col("loaded_at") < F.lit(end))
+    return reports
+
+
 def monthly_loads(reports: DataFrame, since: _dt.datetime) -> list[tuple[str, DataFrame]]:
     """Rows loaded at or after `since`, as one load per UTC month of loaded_at, oldest first."""
-    later = reports.where(F.col("loaded_at") >= F.lit(since))
+    later = loaded_between(reports, since, None)
     months = sorted(
         r["m"] for r in later.select(F.trunc(utc_date(F.col("loaded_at")), "month").alias("m")).distinct().collect()
     )
-    return [
-        (f"loaded-{m:%Y-%m}", later.where(F.trunc(utc_date(F.col("loaded_at")), "month") == F.lit(m)))
-        for m in months
-    ]
+    loads = []
+    for month in months:
+        following = _dt.date(month.year + (month.month == 12), month.month % 12 + 1, 1)
+        start = max(since, _utc_midnight(month))
+        loads.append((f"loaded-{month:%Y-%m}", loaded_between(reports, start, _utc_midnight(following))))
+    return loads
 
 
 # ---------------------------------------------------------------------------
@@ -216,11 +235,9 @@ def upsert_latest_summary(
     """
     current = latest_snapshot(spark, table)
     done = _progress(spark, table)
-    rows = reports.withColumn("load_day", utc_date(F.col("loaded_at")))
-    if done is not None:
-        rows = rows.where(F.col("load_day") > F.lit(done))
-    if through is not None:
-        rows = rows.where(F.col("load_day") <= F.lit(through))
+    start = None if done is None else _utc_midnight(done + _dt.timedelta(days=1))
+    end = None if through is None else _utc_midnight(through + _dt.timedelta(days=1))
+    rows = loaded_between(reports, start, end).withColumn("load_day", utc_date(F.col("loaded_at")))
     last = rows.select(F.max("load_day")).first()[0]
     if last is None:
         return done
