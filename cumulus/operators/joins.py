@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.session import materialize
 
 # Rows of a reduced table (a few narrow columns each) that may be broadcast to
 # every task; about 100 MB at the limit.
@@ -24,13 +23,14 @@ def join_reduced(
     """Join `rows` (large) to `reduced`, a small table such as one row per
     (country, date).
 
-    `reduced` is computed once and counted. At most `row_limit` rows are
-    broadcast, so `rows` is joined where it is read, without a shuffle;
-    adaptive execution alone would already have started shuffling `rows`
-    before learning how small the other side is. Beyond the limit a shuffle
-    join runs, with adaptive skew splitting.
+    `reduced` is computed once, kept (memory, spilling to disk) and counted in
+    the same job. At most `row_limit` rows are broadcast, so `rows` is joined
+    where it is read, without a shuffle; adaptive execution alone would
+    already have started shuffling `rows` before learning how small the other
+    side is. Beyond the limit a shuffle join runs, with adaptive skew
+    splitting. A lost block of the kept table is simply recomputed.
     """
-    small = materialize(reduced)
+    small = reduced.persist()
     if small.count() <= row_limit:
         return rows.join(F.broadcast(small), list(on), how)
     return rows.join(small, list(on), how)

@@ -112,6 +112,27 @@ def check_columns(stored: T.StructType, declared: T.StructType, mapping: Mapping
         raise SchemaMismatch("; ".join(problems))
 
 
+_KNOWN_SCHEMAS: dict[tuple[str, str], tuple[int, T.StructType]] = {}
+
+
+def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.StructType:
+    """The schema a stored table was written with.
+
+    Inferring it reads file footers in a small job, so it is remembered per
+    path and reused while the path's modification time is unchanged.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stamp = fs.getFileStatus(hadoop_path).getModificationTime()
+    known = _KNOWN_SCHEMAS.get((path, fmt))
+    if known is not None and known[0] == stamp:
+        return known[1]
+    schema = spark.read.format(fmt).load(path).schema
+    _KNOWN_SCHEMAS[(path, fmt)] = (stamp, schema)
+    return schema
+
+
 def read_checked(
     spark: SparkSession,
     path: str,
@@ -124,8 +145,9 @@ def read_checked(
     Stored columns are renamed onto the declared names through `mapping`
     (declared name -> stored name).
     """
-    stored = spark.read.format(fmt).load(path)
-    check_columns(stored.schema, declared, mapping)
+    schema = stored_schema(spark, path, fmt)
+    check_columns(schema, declared, mapping)
+    stored = spark.read.format(fmt).schema(schema).load(path)
     mapping = dict(mapping or {})
     return stored.select(*[stored[mapping.get(f.name, f.name)].alias(f.name) for f in declared.fields])
 
