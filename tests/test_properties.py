@@ -84,3 +84,15 @@ def test_daily_totals_never_lose_a_row(panel):
     counted = daily_totals(panel).agg(F.sum("reports")).first()[0]
     dated = panel.where(F.col("country_region").isNotNull() & F.col("date").isNotNull()).count()
     assert counted == dated
+
+
+def test_batch_as_of_totals_use_the_single_country_as_of_date(spark, panel):
+    requests = read_requests(spark, f"{data_root()}/sf0.01")
+    answered = batch.totals_as_of_batch(panel, requests).where(F.col("latest_date").isNotNull()).limit(5).collect()
+    assert answered
+    for row in answered:
+        single = reports.country_closest_date(panel, row["country"], row["start_date"]).first()[0]
+        assert single == row["latest_date"]
+        by_territory = reports.country_closest_date_total_by_territory(panel, row["country"], row["start_date"])
+        summed = by_territory.agg(F.sum("total_confirmed")).first()[0]
+        assert summed == row["total_confirmed"]
