@@ -82,48 +82,59 @@ def load_panel_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def countries_ranking(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """Top `n` countries by cases, then deaths, on the table-wide latest date."""
     return reports.countries_ranking(read_panel(spark, root), n)
 
 
 def country_summary(spark: SparkSession, root: str, country: str = SAMPLE_COUNTRY) -> DataFrame:
+    """One country's totals and death rate on its own latest date."""
     return reports.country_summary(read_panel(spark, root), country)
 
 
 def country_evolution(spark: SparkSession, root: str, country: str = SAMPLE_COUNTRY) -> DataFrame:
+    """One country's month-over-month evolution."""
     return reports.country_evolution(read_panel(spark, root), country)
 
 
 def countries(spark: SparkSession, root: str, today: str | _dt.date | None = SAMPLE_TODAY) -> DataFrame:
+    """Countries reporting in today's calendar year or later, ascending."""
     return reports.countries(read_panel(spark, root), today)
 
 
 def country_latest_date(spark: SparkSession, root: str, country: str = SAMPLE_COUNTRY) -> DataFrame:
+    """One country's latest report date (always one row)."""
     return reports.country_latest_date(read_panel(spark, root), country)
 
 
 def country_latest_date_total_confirmed(spark: SparkSession, root: str, country: str = SAMPLE_COUNTRY) -> DataFrame:
+    """One country's latest date and cases on it (always one row)."""
     return reports.country_latest_date_total_confirmed(read_panel(spark, root), country)
 
 
 def country_latest_date_total_dead(spark: SparkSession, root: str, country: str = SAMPLE_COUNTRY) -> DataFrame:
+    """One country's latest date and deaths on it (always one row)."""
     return reports.country_latest_date_total_dead(read_panel(spark, root), country)
 
 
 def country_latest_date_total(spark: SparkSession, root: str, country: str = SAMPLE_COUNTRY) -> DataFrame:
+    """One country's latest date and both totals on it."""
     return reports.country_latest_date_total(read_panel(spark, root), country)
 
 
 def country_latest_date_total_by_territory(spark: SparkSession, root: str, country: str = SAMPLE_COUNTRY) -> DataFrame:
+    """Per-territory totals on one country's latest date."""
     return reports.country_latest_date_total_by_territory(read_panel(spark, root), country)
 
 
 def country_territories(spark: SparkSession, root: str, country: str = SAMPLE_COUNTRY) -> DataFrame:
+    """Named territories one country has ever reported."""
     return reports.country_territories(read_panel(spark, root), country)
 
 
 def country_closest_date(
     spark: SparkSession, root: str, country: str = SAMPLE_COUNTRY, start_date: str = SAMPLE_START_DATE
 ) -> DataFrame:
+    """One country's latest report date on or before `start_date`."""
     return reports.country_closest_date(read_panel(spark, root), country, start_date)
 
 
@@ -134,28 +145,33 @@ def country_closest_date_total(
     start_date: str = SAMPLE_START_DATE,
     baseline: str = "latest",
 ) -> DataFrame:
+    """Evolution with current totals on an as-of date (see `baseline`)."""
     return reports.country_closest_date_total(read_panel(spark, root), country, start_date, baseline)
 
 
 def country_closest_date_total_as_of(
     spark: SparkSession, root: str, country: str = SAMPLE_COUNTRY, start_date: str = SAMPLE_START_DATE
 ) -> DataFrame:
+    """Evolution of one country as it stood on an as-of date."""
     return reports.country_closest_date_total_as_of(read_panel(spark, root), country, start_date)
 
 
 def country_closest_date_total_by_territory(
     spark: SparkSession, root: str, country: str = SAMPLE_COUNTRY, start_date: str = SAMPLE_START_DATE
 ) -> DataFrame:
+    """Per-territory totals on one country's as-of date."""
     return reports.country_closest_date_total_by_territory(read_panel(spark, root), country, start_date)
 
 
 def country_list_summary(
     spark: SparkSession, root: str, country_list: Sequence[str] = SAMPLE_COUNTRY_LIST
 ) -> DataFrame:
+    """Totals of each listed country on its own latest date."""
     return reports.country_list_summary(read_panel(spark, root), country_list)
 
 
 def countries_all_time(spark: SparkSession, root: str) -> DataFrame:
+    """Every country text ever reported, ascending."""
     return reports.countries_all_time(read_panel(spark, root))
 
 
@@ -163,35 +179,43 @@ def countries_all_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def summary_all_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Every country's latest totals and death rate, in one job."""
     return reports.summary_all_countries(read_panel(spark, root))
 
 
 def evolution_all_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Every country's month-over-month evolution, in one job."""
     return reports.evolution_all_countries(read_panel(spark, root))
 
 
 def latest_date_all_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Every country's latest report date."""
     return reports.latest_date_all_countries(read_panel(spark, root))
 
 
 def territory_totals_all_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Per-territory totals on each country's latest date."""
     return reports.territory_totals_all_countries(read_panel(spark, root))
 
 
 def territories_all_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Every (country, named territory) pair ever reported."""
     return reports.territories_all_countries(read_panel(spark, root))
 
 
 def period_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Totals on each country's latest date and one and two months before."""
     return reports.period_snapshot_table(read_panel(spark, root))
 
 
 def latest_snapshot_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Case-report rows on their own country's latest date, repeats kept."""
     rows = read_case_reports(spark, root).select(*SNAPSHOT_ROW_COLUMNS)
     return rows_on_country_latest(rows.where(F.col("country_region").isNotNull() & F.col("date").isNotNull()))
 
 
 def table_latest_snapshot_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Case-report rows on the table-wide latest date."""
     return rows_on_table_latest(read_case_reports(spark, root).select(*SNAPSHOT_ROW_COLUMNS))
 
 
@@ -204,46 +228,57 @@ def daily_country_totals(spark: SparkSession, root: str, target: str | None = No
 
 
 def daily_territory_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Totals per country, territory and report date."""
     return history.daily_territory_totals(read_panel(spark, root))
 
 
 def evolution_history(spark: SparkSession, root: str) -> DataFrame:
+    """Evolution of every country on each of its report dates."""
     return reports.evolution_history(read_panel(spark, root))
 
 
 def ranking_history(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """Top `n` countries on every report date."""
     return history.ranking_history(read_panel(spark, root), n)
 
 
 def month_end_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Totals on the last report date of each country and month."""
     return history.month_end_totals(read_panel(spark, root))
 
 
 def daily_new_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Increase since each country's previous report date."""
     return history.daily_new_counts(read_panel(spark, root))
 
 
 def fill_forward_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Every calendar day of each country's span with its latest totals."""
     return history.fill_forward_calendar(read_panel(spark, root))
 
 
 def downward_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Report dates where a cumulative total fell."""
     return history.downward_corrections(read_panel(spark, root))
 
 
 def reporting_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Days each country's latest report trails the table-wide latest date."""
     return history.reporting_lag(read_panel(spark, root))
 
 
 def missing_report_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Days inside each country's span with no report."""
     return history.missing_report_dates(read_panel(spark, root))
 
 
 def stopped_territories(spark: SparkSession, root: str) -> DataFrame:
+    """Territories that stopped before their country's latest date."""
     return history.stopped_territories(read_panel(spark, root))
 
 
 def approx_daily_increase_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of each country's increases."""
     return history.approx_daily_increase_quantiles(read_panel(spark, root))
 
 
@@ -251,26 +286,32 @@ def approx_daily_increase_quantiles(spark: SparkSession, root: str) -> DataFrame
 
 
 def identical_row_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of case-report rows equal in every column."""
     return quality.identical_row_groups(read_case_reports(spark, root))
 
 
 def country_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Country texts differing only in case or surrounding spaces."""
     return quality.country_name_variants(read_case_reports(spark, root))
 
 
 def panel_profile(spark: SparkSession, root: str) -> DataFrame:
+    """One-row profile of the case-report table."""
     return quality.panel_profile(read_case_reports(spark, root))
 
 
 def restated_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Location-days reported with differing figures."""
     return quality.restated_reports(read_case_reports(spark, root))
 
 
 def late_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Rows loaded after a later-dated row of the same country."""
     return quality.late_reports(read_case_reports(spark, root))
 
 
 def approx_distinct_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate number of distinct locations per country."""
     return quality.approx_distinct_locations(read_case_reports(spark, root))
 
 
@@ -293,39 +334,48 @@ def validate_requests(spark: SparkSession, root: str, target: str | None = None)
 
 
 def request_dataset_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Identity of the dataset answering each valid call."""
     return calls.request_dataset_keys(read_requests(spark, root), read_catalog(spark, root))
 
 
 def replay_request_cache(spark: SparkSession, root: str) -> DataFrame:
+    """Once-a-day cache hits and misses over the call log."""
     return calls.replay_request_cache(read_requests(spark, root), read_catalog(spark, root))
 
 
 def daily_cache_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: valid calls, fresh computations and rejected calls."""
     return calls.daily_cache_summary(read_requests(spark, root), read_catalog(spark, root))
 
 
 def totals_as_of_batch(spark: SparkSession, root: str) -> DataFrame:
+    """As-of totals for every call with a country and a valid date."""
     return batch.totals_as_of_batch(read_panel(spark, root), read_requests(spark, root))
 
 
 def closest_date_batch(spark: SparkSession, root: str) -> DataFrame:
+    """As-of date for every call with a country and a valid date."""
     return batch.closest_date_batch(read_panel(spark, root), read_requests(spark, root))
 
 
 def as_of_snapshot_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows on the as-of date of every requested (country, date), repeats kept."""
     rows = read_case_reports(spark, root).select(*SNAPSHOT_ROW_COLUMNS)
     return batch.as_of_snapshot_rows(rows, read_requests(spark, root))
 
 
 def evolution_as_of_batch(spark: SparkSession, root: str) -> DataFrame:
+    """As-of evolution of every logged as-of call, both baselines."""
     return batch.evolution_as_of_batch(read_panel(spark, root), read_requests(spark, root))
 
 
 def territory_as_of_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Per-territory as-of totals of every logged territory call."""
     return batch.territory_as_of_batch(read_panel(spark, root), read_requests(spark, root))
 
 
 def country_list_summary_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged list-summary call answered."""
     return batch.country_list_summary_batch(read_panel(spark, root), read_requests(spark, root))
 
 
@@ -409,10 +459,12 @@ def publish_daily_contents(spark: SparkSession, root: str, target: str | None =
 
 
 def publish_keep_last_good(spark: SparkSession, root: str) -> DataFrame:
+    """Version to serve per dataset, from the refresh log."""
     return refresh.publish_keep_last_good(read_refresh_runs(spark, root))
 
 
 def resume_interrupted_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Datasets whose refresh failed or stopped and still need a run."""
     return refresh.resume_interrupted_refresh(read_refresh_runs(spark, root))
 
 
@@ -694,11 +746,19 @@ JOBS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run one cumulus job over the tables under a folder.")
-    parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("root", help="folder holding <table>.parquet datasets")
+    parser.add_argument("--list", action="store_true", help="list the jobs with what each does, and exit")
+    parser.add_argument("job", nargs="?", choices=sorted(JOBS))
+    parser.add_argument("root", nargs="?", help="folder holding <table>.parquet datasets")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--output", help="write the result as Parquet to this new folder instead of printing")
     options = parser.parse_args(argv)
+    if options.list:
+        for name in sorted(JOBS):
+            doc = (JOBS[name].__doc__ or "").strip().splitlines()
+            print(f"{name:42s} {doc[0] if doc else ''}")
+        return
+    if not options.job or not options.root:
+        parser.error("a job and a root folder are required")
     from cumulus.session import build_session
 
     spark = build_session()
