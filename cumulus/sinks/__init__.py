@@ -3,6 +3,7 @@
 from cumulus.sinks.json_records import export_json, read_json_records
 from cumulus.sinks.publish import (
     busiest_request_day,
+    load_content,
     publish_daily,
     publish_datasets,
     read_dataset,
@@ -15,6 +16,7 @@ from cumulus.sinks.publish import (
 __all__ = [
     "busiest_request_day",
     "export_json",
+    "load_content",
     "publish_daily",
     "publish_datasets",
     "read_dataset",

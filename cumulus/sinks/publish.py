@@ -34,7 +34,8 @@ from cumulus.operators import compact_panel
 from cumulus.plans.contents import content_rows
 from cumulus.plans.refresh import interrupted_datasets
 from cumulus.session import materialize
-from cumulus.plans.requests import STATUS_OK, checked_requests, dataset_parameters
+from cumulus.functions import parse_date_argument, today_utc
+from cumulus.plans.requests import STATUS_OK, checked_requests, dataset_parameters, identity_key
 
 log = logging.getLogger(__name__)
 
@@ -223,3 +224,63 @@ def rerun_interrupted(
     that have no version for that day yet; datasets already published that day
     are left untouched. Returns their manifest entries."""
     return publish_datasets(spark, panel, interrupted_datasets(runs, catalog), root)
+
+
+# Row order of the contents that define one (column, descending); stored
+# datasets carry no order. Descending keys put NULLs last, ascending first.
+CONTENT_ORDER = {
+    "countries_ranking": [("total_confirmed", True), ("total_dead", True), ("country_region", False)],
+    "countries": [("country_region", False)],
+    "countries_all_time": [("country_region", False)],
+    "country_latest_date_total_by_territory": [("territory", False)],
+    "country_closest_date_total_by_territory": [("latest_date", True), ("territory", False)],
+}
+
+
+def load_content(
+    spark: SparkSession,
+    panel: DataFrame,
+    catalog: DataFrame,
+    root: str,
+    content_key: str,
+    today: _dt.date | None = None,
+    on_error: str = "raise",
+    country: str | None = None,
+    country_list: list[str] | None = None,
+    start_date: str | _dt.date | None = None,
+) -> DataFrame:
+    """One content for one parameter set, computed at most once per day.
+
+    The first call of a day computes and stores the dataset; later calls that
+    day read the stored rows. Parameters the content does not take are
+    ignored, and a missing required parameter or a malformed date raises.
+    With ``on_error="keep"`` a failed refresh returns the last stored version
+    (the next call retries); by default the failure is raised.
+    """
+    entry = catalog.where(F.col("content_key") == content_key).select("title", "parameters").first()
+    if entry is None:
+        raise KeyError(f"unknown content {content_key!r}")
+    takes = set(entry["parameters"] or [])
+    given = {"country": country, "country_list": country_list, "start_date": start_date}
+    missing = sorted(name for name in takes if given[name] is None)
+    if missing:
+        raise ValueError(f"{content_key} needs {', '.join(missing)}")
+    day = today or today_utc()
+    items = sorted({c for c in country_list if c is not None}) if "country_list" in takes else None
+    as_of = parse_date_argument(start_date) if "start_date" in takes else None
+    schema = "content_key string, title string, country string, country_list array<string>, start_date date, run_date date"
+    row = (content_key, entry["title"], country if "country" in takes else None, items, as_of, day)
+    wanted = spark.createDataFrame([row], schema)
+    wanted = wanted.withColumn(
+        "dataset_key", identity_key(F.col("content_key"), F.col("country"), F.col("country_list"), F.col("start_date"))
+    )
+    publish_datasets(spark, panel, wanted, root, on_error=on_error)
+    key = wanted.select("dataset_key").first()["dataset_key"]
+    served = served_entries(spark, root).where(F.col("dataset_key") == key).first()
+    if served is None:
+        raise RuntimeError(f"{content_key} could not be computed and nothing is stored")
+    rows = read_dataset(spark, root, served.asDict())
+    order = CONTENT_ORDER.get(content_key)
+    if not order:
+        return rows
+    return rows.orderBy(*[F.desc_nulls_last(c) if down else F.asc_nulls_first(c) for c, down in order])

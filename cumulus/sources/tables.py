@@ -143,11 +143,16 @@ def read_checked(
     """Read a stored table, check it against `declared` and return exactly those columns.
 
     Stored columns are renamed onto the declared names through `mapping`
-    (declared name -> stored name).
+    (declared name -> stored name). With ``fmt="table"``, `path` names a
+    table of the session's catalog and its registered schema is checked.
     """
-    schema = stored_schema(spark, path, fmt)
-    check_columns(schema, declared, mapping)
-    stored = spark.read.format(fmt).schema(schema).load(path)
+    if fmt == "table":
+        stored = spark.read.table(path)
+        check_columns(stored.schema, declared, mapping)
+    else:
+        schema = stored_schema(spark, path, fmt)
+        check_columns(schema, declared, mapping)
+        stored = spark.read.format(fmt).schema(schema).load(path)
     mapping = dict(mapping or {})
     return stored.select(*[stored[mapping.get(f.name, f.name)].alias(f.name) for f in declared.fields])
 
@@ -168,8 +173,10 @@ def load_panel(
     columns: Mapping[str, str] | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """The five-column panel read from `source` (a path) with a declared schema.
+    """The five-column panel read from `source` with a declared schema.
 
+    `source` is a path read with format `fmt`, or a catalog table name with
+    ``fmt="table"``.
     `columns` maps panel names onto the source's names when they differ, e.g.
     ``{"country_region": "country"}``. Rows are passed through unchanged: repeated
     rows stay repeated, NULLs stay NULL and text is neither trimmed nor re-cased.

@@ -156,3 +156,16 @@ def test_approximate_quantiles_fall_within_the_rank_tolerance(spark):
             target, slack = math.ceil(q * n), math.ceil(0.01 * n)
             allowed = set(xs[max(target - slack, 1) - 1: min(target + slack, n)])
             assert got[country][column] in allowed, (country, column)
+
+
+def test_load_panel_from_a_catalog_table(spark):
+    rows = spark.createDataFrame(
+        [("Alba", "North", dt.date(2021, 1, 1), 3, 1)],
+        "country_region string, province_state string, date date, confirmed bigint, deaths bigint",
+    )
+    rows.createOrReplaceTempView("made_up_panel")
+    panel = load_panel(spark, "made_up_panel", fmt="table")
+    assert [tuple(r) for r in panel.collect()] == [("Alba", "North", dt.date(2021, 1, 1), 3, 1)]
+    rows.drop("deaths").createOrReplaceTempView("made_up_panel_without_deaths")
+    with pytest.raises(SchemaMismatch):
+        load_panel(spark, "made_up_panel_without_deaths", fmt="table")

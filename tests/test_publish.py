@@ -116,3 +116,24 @@ def test_rerun_publishes_only_the_interrupted_datasets(spark, tables, scratch):
     again = rerun_interrupted(spark, panel, runs, catalog, f"{scratch}/published")
     assert again.count() == 2
     assert read_manifest(spark, f"{scratch}/published").count() == 2
+
+
+def test_load_content_computes_once_a_day_and_keeps_the_last_good(spark, tables, scratch):
+    from cumulus.sinks import load_content
+
+    panel, _, catalog = tables
+    root = f"{scratch}/published"
+    first = load_content(spark, panel, catalog, root, "countries_ranking", today=DAY1)
+    assert [r["country_region"] for r in first.collect()] == ["Dune", "Alba", "E'ra", "Gala", "Cyra"]
+    again = load_content(spark, failing(panel), catalog, root, "countries_ranking", today=DAY1)
+    assert [tuple(r) for r in again.collect()] == [tuple(r) for r in first.collect()]
+    kept = load_content(spark, failing(panel), catalog, root, "countries_ranking", today=DAY2, on_error="keep")
+    assert kept.count() == 5
+    summary = load_content(spark, panel, catalog, root, "country_summary", today=DAY1, country="Bora", start_date="junk")
+    assert [tuple(r) for r in summary.collect()] == [("Bora", "2021-03-30", 500, 50, 10.0)]
+    with pytest.raises(ValueError):
+        load_content(spark, panel, catalog, root, "country_summary", today=DAY1)
+    with pytest.raises(KeyError):
+        load_content(spark, panel, catalog, root, "no_such_content", today=DAY1)
+    with pytest.raises(Exception):
+        load_content(spark, failing(panel), catalog, root, "country_summary", today=DAY1, country="Alba")
