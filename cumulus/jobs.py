@@ -257,6 +257,16 @@ def fill_forward_calendar(spark: SparkSession, root: str) -> DataFrame:
     return history.fill_forward_calendar(read_panel(spark, root))
 
 
+def weekly_new_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Totals on each country's last report of every ISO week, and the increase."""
+    return history.weekly_new_counts(read_panel(spark, root))
+
+
+def territory_evolution(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month evolution of every territory on its country's latest date."""
+    return history.territory_evolution(read_panel(spark, root))
+
+
 def downward_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Report dates where a cumulative total fell."""
     return history.downward_corrections(read_panel(spark, root))
@@ -679,6 +689,8 @@ JOBS = {
     "daily_new_counts": daily_new_counts,
     "fill_forward_calendar": fill_forward_calendar,
     "downward_corrections": downward_corrections,
+    "weekly_new_counts": weekly_new_counts,
+    "territory_evolution": territory_evolution,
     "reporting_lag": reporting_lag,
     "missing_report_dates": missing_report_dates,
     "stopped_territories": stopped_territories,

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cumulus.functions import percent_rate
-from cumulus.operators import COUNTRY, DATE, TERRITORY, daily_totals
+from cumulus.functions import months_before, percent_rate
+from cumulus.operators import COUNTRY, DATE, TERRITORY, daily_totals, evolution_figures
 
 
 def daily_country_totals(panel: DataFrame) -> DataFrame:
@@ -181,3 +181,58 @@ def approx_daily_increase_quantiles(panel: DataFrame, accuracy: int = 10000) ->
         F.percentile_approx("new_confirmed", 0.5, accuracy).alias("p50"),
         F.percentile_approx("new_confirmed", 0.9, accuracy).alias("p90"),
     )
+
+
+def weekly_new_counts(panel: DataFrame) -> DataFrame:
+    """Per country and ISO week (Monday start): totals on the week's last report date
+    and the increase since the last report date of an earlier week.
+
+    Weeks without reports are absent; the increase then spans every week since
+    the previous reported one, and is NULL for a country's first week.
+    """
+    daily = daily_totals(panel)
+    best = F.max(F.struct(DATE, "total_confirmed", "total_dead")).alias("_last")
+    weeks = daily.groupBy(COUNTRY, F.date_trunc("week", F.col(DATE)).cast("date").alias("week_start")).agg(best)
+    order = Window.partitionBy(COUNTRY).orderBy("week_start")
+    c, d = F.col("_last.total_confirmed"), F.col("_last.total_dead")
+    return weeks.select(
+        COUNTRY,
+        "week_start",
+        F.col("_last.date").alias("last_date"),
+        c.alias("total_confirmed"),
+        d.alias("total_dead"),
+        (c - F.lag(c).over(order)).alias("new_confirmed"),
+        (d - F.lag(d).over(order)).alias("new_dead"),
+    )
+
+
+def territory_evolution(panel: DataFrame) -> DataFrame:
+    """Month-over-month evolution of every territory on its country's latest date L.
+
+    Per (country, territory; NULL is a territory): totals on L and on L minus
+    one and two months (one step each, clamped to month end), with the same
+    figures as the country evolution. A territory appears only when it has
+    rows on all three dates, so one that stopped reporting is absent.
+    """
+    by_territory = daily_totals(panel, by=(COUNTRY, TERRITORY))
+    anchored = by_territory.withColumn("latest", F.max(DATE).over(Window.partitionBy(COUNTRY)))
+    anchored = anchored.withColumn("m1", months_before(F.col("latest"), 1)).withColumn(
+        "m2", months_before(F.col("latest"), 2)
+    )
+
+    def on(anchor: str, measure: str):
+        return F.max(F.when(F.col(DATE) == F.col(anchor), F.col(measure)))
+
+    grouped = anchored.groupBy(COUNTRY, TERRITORY, "latest", "m1", "m2").agg(
+        on("latest", "total_confirmed").alias("c0"),
+        on("latest", "total_dead").alias("d0"),
+        on("m1", "total_confirmed").alias("c1"),
+        on("m1", "total_dead").alias("d1"),
+        on("m2", "total_confirmed").alias("c2"),
+        on("m2", "total_dead").alias("d2"),
+        F.bool_or(F.col(DATE) == F.col("latest")).alias("has0"),
+        F.bool_or(F.col(DATE) == F.col("m1")).alias("has1"),
+        F.bool_or(F.col(DATE) == F.col("m2")).alias("has2"),
+    )
+    present = grouped.where(F.col("has0") & F.col("has1") & F.col("has2"))
+    return evolution_figures(present.withColumnRenamed(TERRITORY, "territory"), "latest", keys=(COUNTRY, "territory"))
