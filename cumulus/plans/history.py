@@ -142,15 +142,19 @@ def ranking_history(panel: DataFrame, n: int = 5) -> DataFrame:
 
 
 def reporting_lag(panel: DataFrame) -> DataFrame:
-    """Days each country's latest report trails the table-wide latest report date."""
-    dated = panel.where(F.col(DATE).isNotNull())
-    table_latest = dated.select(F.max(DATE)).scalar()
-    latest = dated.where(F.col(COUNTRY).isNotNull()).groupBy(COUNTRY).agg(F.max(DATE).alias("latest_date"))
-    return latest.select(
+    """Days each country's latest report trails the table-wide latest report date.
+
+    One pass: the greatest date per country (a NULL country is a group too,
+    since its rows count toward the table-wide date), then the table-wide date
+    as the greatest of those, over a table with one row per country.
+    """
+    per_country = panel.where(F.col(DATE).isNotNull()).groupBy(COUNTRY).agg(F.max(DATE).alias("latest_date"))
+    everywhere = per_country.withColumn("table_latest_date", F.max("latest_date").over(Window.partitionBy()))
+    return everywhere.where(F.col(COUNTRY).isNotNull()).select(
         COUNTRY,
         "latest_date",
-        table_latest.alias("table_latest_date"),
-        F.datediff(table_latest, F.col("latest_date")).alias("days_behind"),
+        "table_latest_date",
+        F.datediff(F.col("table_latest_date"), F.col("latest_date")).alias("days_behind"),
     )
 
 
