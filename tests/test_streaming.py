@@ -106,10 +106,16 @@ def test_streamed_cache_classification_matches_the_replay(spark, scratch):
     calls.sort(key=lambda c: (c[1], c[0]))
     landing = f"{scratch}/calls"
     os.makedirs(landing)
-    for position, chunk in enumerate((calls[:25], calls[25:45], calls[45:])):
-        land(spark, chunk, CONTENT_REQUESTS_SCHEMA, landing, position)
+    for position in range(6):
+        land(spark, calls[position * 11:(position + 1) * 11], CONTENT_REQUESTS_SCHEMA, landing, position)
     stream = request_cache.read_request_stream(spark, landing, files_per_trigger=1)
-    request_cache.start_request_cache(stream, catalog, f"{scratch}/cache", f"{scratch}/cache-checkpoint").awaitTermination()
+    query = request_cache.start_request_cache(stream, catalog, f"{scratch}/cache", f"{scratch}/cache-checkpoint")
+    query.awaitTermination()
+    # Each day's entries are dropped once the watermark passes the day.
+    keys = {(c[2], c[4] if c[2] != "countries" else None, c[1].date()) for c in calls}
+    kept = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p.get("stateOperators")]
+    assert kept and max(kept) < len(keys) / 2
+    assert sum(p["stateOperators"][0]["numRowsRemoved"] for p in query.recentProgress if p.get("stateOperators")) > 0
     got = [tuple(r) for r in spark.read.schema(request_cache.OUTPUT_SCHEMA).parquet(f"{scratch}/cache").collect()]
     want = replay_request_cache(spark.createDataFrame(calls, CONTENT_REQUESTS_SCHEMA), catalog)
     assert_same_rows(got, [tuple(r) for r in want.collect()])
