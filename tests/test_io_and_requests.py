@@ -175,7 +175,7 @@ def test_name_variants_trim_unicode_spaces_and_lower_case(spark):
     from cumulus.sources import CASE_REPORTS_SCHEMA
 
     # Made-up country texts: padding with ordinary and no-break spaces, other case.
-    texts = ["Alba", "Alba", " Alba", "ALBA ", "Bora", "São Verin", "SÃO VERIN"]
+    texts = ["Alba", "Alba", " Alba", "ALBA\u00a0", "Bora", "São Verin", "SÃO VERIN"]
     rows = [(t, None, None, None, "k", dt.date(2021, 1, 1), None, None, None, 1, 0, None, None, dt.datetime(2021, 1, 2, tzinfo=UTC)) for t in texts]
     frame = spark.createDataFrame(rows, CASE_REPORTS_SCHEMA)
     got = sorted(tuple(r) for r in quality.country_name_variants(frame).collect())
