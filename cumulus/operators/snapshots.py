@@ -172,6 +172,7 @@ def as_of_dates(
     pairs: DataFrame,
     at: str = "as_of",
     found: str = "found_date",
+    latest: str | None = None,
 ) -> DataFrame:
     """Backward, inclusive as-of match: for each (country, `at`) pair, the country's
     greatest report date on or before `at` (NULL when there is none).
@@ -181,7 +182,8 @@ def as_of_dates(
     partition is bounded by the number of calendar days involved rather than by
     the number of rows or requests. Report days sort before pairs on the same
     day, so a pair on a report day finds that day. A `<=` join would instead
-    multiply each pair by its country's history.
+    multiply each pair by its country's history. With `latest` set, the
+    country's greatest report date is returned too, from the same window.
     """
     reports = (
         report_dates.select(COUNTRY, F.col(DATE).alias("_t"))
@@ -200,12 +202,12 @@ def as_of_dates(
         .orderBy("_t", "_side")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
-        reports.unionByName(asked)
-        .withColumn(found, F.last("_hit", ignorenulls=True).over(running))
-        .where(F.col("_side") == 1)
-        .select(COUNTRY, F.col("_t").alias(at), found)
-    )
+    events = reports.unionByName(asked).withColumn(found, F.last("_hit", ignorenulls=True).over(running))
+    extra = []
+    if latest is not None:
+        events = events.withColumn(latest, F.max("_hit").over(Window.partitionBy(COUNTRY)))
+        extra = [latest]
+    return events.where(F.col("_side") == 1).select(COUNTRY, F.col("_t").alias(at), found, *extra)
 
 
 def attach_totals(frame: DataFrame, daily: DataFrame, on_date: str, suffix: str) -> DataFrame:

@@ -138,9 +138,9 @@ def evolution_as_of_frames(daily: DataFrame, asked: DataFrame, baselines: tuple[
     """As-of evolution for distinct (country, as_of) pairs of `asked`, one row per pair
     and baseline that has rows on all three dates; columns: country, as_of,
     baseline and the evolution figures."""
-    found = as_of_dates(daily, asked, at="as_of", found="found_date").where(F.col("found_date").isNotNull())
-    latest = daily.groupBy(COUNTRY).agg(F.max(DATE).alias("latest"))
-    anchored = found.join(latest, COUNTRY, "inner")
+    anchored = as_of_dates(daily, asked, at="as_of", found="found_date", latest="latest").where(
+        F.col("found_date").isNotNull()
+    )
     frames = []
     for baseline in baselines:
         origin = F.col("latest") if baseline == "latest" else F.col("found_date")
