@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from cumulus.functions import utc_date
 from cumulus.operators import COUNTRY, DATE, TERRITORY
 from cumulus.operators.joins import join_reduced
-from cumulus.session import materialize
 from cumulus.sources import CASE_REPORTS_SCHEMA
 
 ALL_COLUMNS = [f.name for f in CASE_REPORTS_SCHEMA.fields]
@@ -47,8 +46,8 @@ def repeated_row_groups(reports: DataFrame, broadcast_limit: int = CANDIDATE_BRO
     of the table never gathers its rows in one task.
     """
     marked = reports.withColumn("_fp", _fingerprint())
-    candidates = materialize(
-        marked.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_fp")
+    candidates = (
+        marked.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_fp").persist()
     )
     if candidates.count() <= broadcast_limit:
         rows = marked.join(F.broadcast(candidates), "_fp", "left_semi")
