@@ -3,8 +3,9 @@
 On a cluster the session is built by the platform; :func:`build_session` is for
 local runs and tests. Jobs that must cut lineage or stage files use
 :func:`work_folder`, a fresh folder under the cluster's shared
-``spark.checkpoint.dir``; nothing is ever written to a machine-local
-temporary folder.
+``spark.checkpoint.dir`` (or, when the session names none, under its
+warehouse folder); nothing is ever written to a machine-local temporary
+folder.
 """
 
 from __future__ import annotations
@@ -38,8 +39,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Raises RuntimeError when the session has none, rather than falling back to
-    a folder only one machine can see.
+    When the session names none, one is set under the session's warehouse
+    folder (``spark.sql.warehouse.dir``, shared storage on a cluster), never
+    under a machine-local temporary folder.
     """
     found = None
     try:
@@ -49,9 +51,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_cumulus_checkpoints")
+        found = spark.sparkContext.getCheckpointDir()
     return found.rstrip("/")
 
 
@@ -63,17 +65,10 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(frame):
     """Compute an intermediate result once for several uses in the same job.
 
-    Meant for small, reduced tables (per country and day), not raw rows. When
-    the session names a shared ``spark.checkpoint.dir`` the result is written
-    there with ``checkpoint()``, which also cuts its lineage and survives the
-    loss of executors; otherwise it is cached.
+    Meant for small, reduced tables (per country and day), not raw rows. The
+    result is written with ``checkpoint()`` to the shared checkpoint folder
+    (see :func:`checkpoint_root`), which also cuts its lineage and survives
+    the loss of executors.
     """
-    spark = frame.sparkSession
-    has_folder = False
-    try:
-        has_folder = bool(spark.sparkContext.getCheckpointDir())
-    except Exception:
-        has_folder = False
-    if has_folder:
-        return frame.checkpoint(eager=True)
-    return frame.cache()
+    checkpoint_root(frame.sparkSession)
+    return frame.checkpoint(eager=True)
