@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from cumulus.functions import date_text, percent_rate, utc_date
 from cumulus.operators import COUNTRY, DATE, daily_totals
-from cumulus.sinks.snapshots import latest_snapshot, read_snapshot, write_snapshot
+from cumulus.sinks.snapshots import latest_snapshot, read_note, read_snapshot, write_snapshot
 
 DAILY_SCHEMA = T.StructType(
     [
@@ -37,7 +37,6 @@ DAILY_SCHEMA = T.StructType(
         T.StructField("reports", T.LongType()),
     ]
 )
-LOADS_SCHEMA = T.StructType([T.StructField("load_id", T.StringType())])
 SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("country_region", T.StringType()),
@@ -77,26 +76,34 @@ def read_daily_table(spark: SparkSession, table: str) -> DataFrame:
     return read_snapshot(spark, table, DAILY_SCHEMA)
 
 
-def merged_loads(spark: SparkSession, table: str) -> DataFrame:
-    """Ids of the loads already merged into the daily totals table."""
-    return read_snapshot(spark, table, LOADS_SCHEMA, part="loads")
+LOAD_LOG = "_LOADS"
+
+
+def merged_loads(spark: SparkSession, table: str) -> list[str]:
+    """Ids of the loads already merged into the daily totals table, oldest first."""
+    current = latest_snapshot(spark, table)
+    if current is None:
+        return []
+    return [line for line in read_note(spark, current[0], LOAD_LOG).splitlines() if line]
 
 
 def merge_load(spark: SparkSession, table: str, rows: DataFrame, load_id: str) -> bool:
     """Merge the panel rows of one load into the daily totals table at `table`.
 
     Returns False, changing nothing, when `load_id` was merged before. The new
-    totals and the updated load log are committed together in one snapshot.
+    totals and the updated load log are committed together in one snapshot;
+    the log is a small text file, so checking it needs no Spark job.
     """
+    if "\n" in load_id or not load_id:
+        raise ValueError("a load id is one non-empty line of text")
     current = latest_snapshot(spark, table)
     loads = merged_loads(spark, table)
-    if loads.where(F.col("load_id") == load_id).limit(1).count():
+    if load_id in loads:
         return False
     state = read_daily_table(spark, table)
     merged = merge_totals(state, daily_totals(rows).select(COUNTRY, DATE, "total_confirmed", "total_dead", "reports"))
-    new_loads = loads.unionByName(spark.createDataFrame([(load_id,)], LOADS_SCHEMA))
     batch = 0 if current is None else current[1] + 1
-    write_snapshot({"data": merged, "loads": new_loads.coalesce(1)}, table, batch)
+    write_snapshot({"data": merged}, table, batch, notes={LOAD_LOG: "\n".join(loads + [load_id]) + "\n"})
     return True
 
 

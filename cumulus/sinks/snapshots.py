@@ -30,20 +30,47 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def write_snapshot(parts: DataFrame | Mapping[str, DataFrame], root: str, batch_id: int) -> str:
+def write_snapshot(
+    parts: DataFrame | Mapping[str, DataFrame],
+    root: str,
+    batch_id: int,
+    notes: Mapping[str, str] | None = None,
+) -> str:
     """Write the table's content after batch `batch_id` (a DataFrame, or named parts)
-    and commit it; returns the snapshot folder."""
+    and commit it; returns the snapshot folder.
+
+    `notes` are small text files (such as a log of merged load ids) written
+    into the snapshot before it is committed, so they become visible with it.
+    """
     if isinstance(parts, DataFrame):
         parts = {"data": parts}
     spark = next(iter(parts.values())).sparkSession
     folder = f"{root}/batch_id={batch_id:012d}/attempt={uuid.uuid4().hex}"
     for name, frame in parts.items():
         frame.write.mode("errorifexists").parquet(f"{folder}/{name}")
+    for name, text in (notes or {}).items():
+        fs, path = _fs(spark, f"{folder}/{name}")
+        stream = fs.create(path, False)
+        stream.write(bytearray(text.encode("utf-8")))
+        stream.close()
     fs, marker = _fs(spark, f"{folder}/{MARKER}")
     fs.create(marker, False).close()
     return folder
 
 
+def read_note(spark: SparkSession, folder: str, name: str) -> str:
+    """A small text file written with :func:`write_snapshot`'s `notes` ('' if absent)."""
+    fs, path = _fs(spark, f"{folder}/{name}")
+    if not fs.exists(path):
+        return ""
+    stream = fs.open(path)
+    try:
+        jvm = spark.sparkContext._jvm
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> tuple[str, int] | None:
     """(folder, batch id) of the newest committed snapshot under `root`, or None."""
     fs, base = _fs(spark, root)
