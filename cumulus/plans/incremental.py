@@ -46,7 +46,6 @@ SUMMARY_SCHEMA = T.StructType(
         T.StructField("drate", T.DoubleType()),
     ]
 )
-PROGRESS_SCHEMA = T.StructType([T.StructField("last_load_day", T.DateType())])
 UPSERTS_SCHEMA = T.StructType([T.StructField("load_day", T.DateType())] + list(SUMMARY_SCHEMA.fields))
 
 
@@ -147,9 +146,15 @@ def monthly_loads(reports: DataFrame, since: _dt.datetime) -> list[tuple[str, Da
 # Latest summary, upserted day by day
 
 
+PROGRESS = "_LAST_LOAD_DAY"
+
+
 def _progress(spark: SparkSession, table: str) -> _dt.date | None:
-    row = read_snapshot(spark, table, PROGRESS_SCHEMA, part="progress").first()
-    return None if row is None else row["last_load_day"]
+    current = latest_snapshot(spark, table)
+    if current is None:
+        return None
+    text = read_note(spark, current[0], PROGRESS).strip()
+    return _dt.date.fromisoformat(text) if text else None
 
 
 def read_summary_table(spark: SparkSession, table: str) -> DataFrame:
@@ -256,7 +261,6 @@ def upsert_latest_summary(
     summary = summary.join(newest.select(COUNTRY), COUNTRY, "left_anti").unionByName(newest)
     daily = merge_totals(state, daily_totals(rows).select(COUNTRY, DATE, "total_confirmed", "total_dead", "reports"))
     log = read_upserts(spark, table).unionByName(upserts)
-    progress = spark.createDataFrame([(last,)], PROGRESS_SCHEMA)
     batch = 0 if current is None else current[1] + 1
-    write_snapshot({"daily": daily, "summary": summary, "upserts": log, "progress": progress.coalesce(1)}, table, batch)
+    write_snapshot({"daily": daily, "summary": summary, "upserts": log}, table, batch, notes={PROGRESS: last.isoformat()})
     return last
