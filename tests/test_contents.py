@@ -31,10 +31,14 @@ def single(panel, key, country, country_list, start_date, today):
     return calls[key]()
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    return f"{data_root()}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def tables(spark):
-    root = f"{data_root()}/sf0.01"
-    return read_panel(spark, root), read_requests(spark, root), read_catalog(spark, root)
+def tables(spark, folder):
+    return read_panel(spark, folder), read_requests(spark, folder), read_catalog(spark, folder)
 
 
 def test_published_datasets_equal_the_single_reports(spark, tables, scratch):
@@ -52,12 +56,12 @@ def test_published_datasets_equal_the_single_reports(spark, tables, scratch):
         ), entry["content_key"]
 
 
-def test_logged_calls_get_their_content_rows(spark, tables):
+def test_logged_calls_get_their_content_rows(spark, tables, folder):
     panel, requests, catalog = tables
-    answered = jobs.answer_logged_requests(spark, f"{data_root()}/sf0.01")
+    answered = jobs.answer_logged_requests(spark, folder)
     counts = {r["request_id"]: r["count"] for r in answered.groupBy("request_id").count().collect()}
     sample = (
-        requests.join(jobs.validate_requests(spark, f"{data_root()}/sf0.01").where(F.col("status") == "ok").select("request_id"), "request_id")
+        requests.join(jobs.validate_requests(spark, folder).where(F.col("status") == "ok").select("request_id"), "request_id")
         .orderBy("request_id")
         .limit(25)
         .collect()
