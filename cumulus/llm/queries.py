@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm import line_dedup, quality_rules
+from cumulus.llm import line_dedup, quality_rules, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def held_out(id: Column) -> Column:
+    """A fifth of the ids, chosen by a checksum of their digits, kept out of every fit."""
+    return F.crc32(id.cast("string").cast("binary")) % 5 == 0
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Line-first quality figures and the verdict of every document."""
     judged = quality_rules.clean_lines(_table(spark, folder, "documents"))
@@ -23,3 +28,17 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once lines of earlier documents are gone."""
     cleaned = line_dedup.drop_repeated_lines(_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The sentence model learned from the labelled documents outside the held-out fifth."""
+    labels = _table(spark, folder, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
+    return toxicity.fit_toxicity(_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, and its offending sentences."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, folder))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "offending")
