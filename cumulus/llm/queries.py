@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm import line_dedup, quality_rules, toxicity
+from cumulus.llm import language_id, line_dedup, packing, quality_rules, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _vocabulary_file(name: str) -> str:
+    """A public vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def held_out(id: Column) -> Column:
     """A fifth of the ids, chosen by a checksum of their digits, kept out of every fit."""
     return F.crc32(id.cast("string").cast("binary")) % 5 == 0
@@ -42,3 +49,17 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, toxicity_model(spark, folder))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "offending")
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones outside the held-out fifth."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = language_id.fit_languages(docs.where(~held_out(F.col("doc_id"))), _vocabulary_file("byte_bpe_multi_50k.tiktoken"))
+    found = language_id.identify_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of every document in its training sequence of 1024 tokens."""
+    pieces = packing.pack(_table(spark, folder, "documents"), _vocabulary_file("byte_bpe_50k.tiktoken"))
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
