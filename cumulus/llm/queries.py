@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm import language_id, line_dedup, packing, quality_rules, toxicity
+from cumulus.llm import decontamination, language_id, line_dedup, near_duplicates, packing, quality_rules, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +63,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document in its training sequence of 1024 tokens."""
     pieces = packing.pack(_table(spark, folder, "documents"), _vocabulary_file("byte_bpe_50k.tiktoken"))
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of documents that share nine tenths of their three-word shingles with each."""
+    return near_duplicates.near_duplicate_classes(_table(spark, folder, "documents"), shingle_words=3, min_percent=90)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document, with the document."""
+    return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
