@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm import decontamination, language_id, line_dedup, near_duplicates, packing, quality_rules, toxicity
+from cumulus.llm import decontamination, html_text, language_id, line_dedup, long_repeats, near_duplicates, packing, quality_rules, toxicity, warc
+from cumulus.session import work_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,7 +62,12 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document in its training sequence of 1024 tokens."""
-    pieces = packing.pack(_table(spark, folder, "documents"), _vocabulary_file("byte_bpe_50k.tiktoken"))
+    return packed(_table(spark, folder, "documents"))
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """Documents as pieces of sequences, with a checksum in place of the ids."""
+    pieces = packing.pack(docs, _vocabulary_file("byte_bpe_50k.tiktoken"))
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
@@ -73,3 +79,23 @@ def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item found in a document, with the document."""
     return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, without its site's templates."""
+    pages = html_text.extract_text(_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def page_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to web archives and read back, in the order of capture histories."""
+    archive_folder = work_folder(spark, "warc")
+    archives = warc.write_archives(_table(spark, folder, "pages"), archive_folder)
+    captures = warc.index_archives(spark, archives, archive_folder)
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "archive", "offset", "length")
+
+
+def documents_without_long_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without bytes in strings of 200 that occur elsewhere."""
+    found = long_repeats.remove_long_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
