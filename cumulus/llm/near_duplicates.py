@@ -7,10 +7,10 @@ documents with equal prefix and size form a group; the join works on groups.
 
 A large family of near copies would link every member with every other. Since
 the result is the connected classes, links are found in two steps. First every
-group is compared with one leader group per shared shingle, and every member
-with its group's leader, which is linear in the rows. Then only members that
-still lie in different classes and share a prefix shingle are compared. No link
-between different classes is lost.
+group is compared with the smallest group it shares a prefix shingle with, and
+every member with its group's leader: one comparison per document. Then only
+members that still lie in different classes and share a prefix shingle are
+compared. No link between different classes is lost.
 
 Most unequal pairs fall to an exact bound before their sets are fetched: each
 set carries the parities of its shingles in 256 bits, and two sets differ in at
@@ -38,6 +38,7 @@ from cumulus.llm.tokens import Splitter, distinct_per_row, lists, mix, pieces, s
 from cumulus.session import materialize
 
 LOAD_BITS = 18
+BROADCAST_PAIRS = 1_000_000
 PARITIES = ["p0", "p1", "p2", "p3"]
 
 
@@ -111,19 +112,26 @@ def _may_link(percent: int) -> Column:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets reach the threshold, compared exactly."""
+    """The pairs (a, b) whose shingle sets reach the threshold, compared exactly.
+
+    The pairs are broadcast to the texts while there are at most
+    BROADCAST_PAIRS, and shuffled with them beyond that. Each b's set then
+    travels once, to its a's.
+    """
     pairs = materialize(pairs.distinct())
-    wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
+    near = F.broadcast if pairs.count() <= BROADCAST_PAIRS else (lambda frame: frame)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            sets, firsts = _shingle_sets(batch.column(1), size)
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists(sets, firsts)], ["id", "shingles"])
-
-    sets = texts.join(wanted, "id", "left_semi").mapInArrow(run, "id long, shingles array<long>")
-    sets = materialize(sets.groupBy("id").agg(F.any_value("shingles").alias("shingles")))
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(
-        sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+            sets, firsts = _shingle_sets(batch.column("text"), size)
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), lists(sets, firsts)], ["a", "b", "shingles"])
+
+    kind = "a long, b long, shingles array<long>"
+    firsts = texts.join(near(pairs.select(F.col("a").alias("id")).distinct()), "id", "left_semi")
+    left = firsts.select(F.col("id").alias("a"), F.col("id").alias("b"), "text").mapInArrow(with_sets, kind)
+    right = texts.join(near(pairs.select("a", F.col("b").alias("id"))), "id")
+    right = right.select("a", F.col("id").alias("b"), "text").mapInArrow(with_sets, kind)
+    both = left.select("a", F.col("shingles").alias("x")).join(right.withColumnRenamed("shingles", "y"), "a")
     common = F.size(F.array_intersect("x", "y"))
     return both.where((100 + percent) * common >= percent * (F.size("x") + F.size("y"))).select("a", "b")
 
@@ -147,7 +155,7 @@ def _classes(prints: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
 
     # Shingles found in the prefixes of two groups or more, with those groups.
     groups = prints.join(heads.select("id"), "id", "left_semi").select("id", F.explode("prefix").alias("shingle"))
-    often = groups.groupBy("shingle").agg(F.count("*").alias("k"), F.min_by("id", F.xxhash64("shingle", "id")).alias("leader")).where("k > 1")
+    often = groups.groupBy("shingle").agg(F.count("*").alias("k"), F.min("id").alias("leader")).where("k > 1")
     entries = materialize(groups.join(often, "shingle").select("shingle", "id", "leader"))
 
     to_leader = entries.where("id <> leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
@@ -158,7 +166,8 @@ def _classes(prints: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     inside = sets.alias("s").join(heads.alias("h"), ["prefix_hash", "n"]).where("s.id <> h.id").select(
         F.struct(F.col("h.id").alias("a"), F.col("n"), *[F.col(f"h.{p}") for p in PARITIES]).alias("a"),
         F.struct(F.col("s.id").alias("b"), F.col("n"), *[F.col(f"s.{p}") for p in PARITIES]).alias("b"))
-    first = materialize(_verified(across.unionByName(inside).where(_may_link(percent)).select("a.a", "b.b"), texts, size, percent))
+    likely = across.unionByName(inside).where(_may_link(percent)).select("a.a", "b.b").groupBy("b").agg(F.min("a").alias("a"))
+    first = materialize(_verified(likely.select("a", "b"), texts, size, percent))
     found = connected_components(first)
 
     # Members of groups that share a shingle but not yet a class.
