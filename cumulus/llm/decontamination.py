@@ -5,6 +5,9 @@ document is a query: passages overlap by half and are twice as long as the
 longest item, so each copy of an item lies whole in one of them. All items above
 a score threshold are retrieved with block-max WAND and then verified by the
 share of five-word runs of their question and of their answer in the passage.
+Before that, all passages of a batch are bounded together: an item's light terms
+alone stay below the threshold, so a passage without enough of its heavy terms
+needs no search.
 
 Scores are divided by the item's score for itself, so the threshold is a share
 of the item and fits short and long items alike.
@@ -29,8 +32,6 @@ from cumulus.llm.tokens import Splitter, pieces, shingles, utf8, Words
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 GRAM = 5
 BLOCK = 8
-#: Ranges of items for which all passages are bounded at once.
-RANGES = 32
 MAX_ITEMS = 50_000
 LEAK = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
@@ -43,7 +44,8 @@ def _grams(hashes: np.ndarray, size: int) -> np.ndarray:
 class ItemIndex:
     """Inverted index of benchmark items with BM25 weights as shares of each item's own score."""
 
-    def __init__(self, item_ids: list, texts: list[str], answers: list[str | None], k1: float = 1.2, b: float = 0.75):
+    def __init__(self, item_ids: list, texts: list[str], answers: list[str | None], min_score: float,
+                 k1: float = 1.2, b: float = 0.75):
         data, offsets = utf8(pa.array([f"{t} {a or ''}" for t, a in zip(texts, answers)], pa.string()))
         words = Splitter(SEPARATORS).words(data, offsets)
         bounds = words.row_bounds(len(texts))
@@ -65,12 +67,43 @@ class ItemIndex:
             for item, w in zip(items, weights):
                 blocks[item // BLOCK] = max(blocks.get(item // BLOCK, 0.0), w)
             self.block_most.append(blocks)
-        width = -(-len(texts) // RANGES)
-        self.range_most = np.zeros((RANGES, len(self.terms) + 1), np.float32)
-        np.maximum.at(self.range_most, (pairs["item"] // width, np.repeat(np.arange(len(self.terms)), frequency)), weight)
-        self.range_most = self.range_most[self.range_most.any(axis=1)]
+        self.min_score = min_score
+        self._keep_heavy_terms(np.repeat(np.arange(len(self.terms)), frequency), pairs["item"], weight, len(texts))
         self.grams = [self._item_grams(words.hashes[a:b], answer) for a, b, answer in zip(bounds, bounds[1:], answers)]
 
+    def _keep_heavy_terms(self, term: np.ndarray, item: np.ndarray, weight: np.ndarray, n_items: int) -> None:
+        """Split each item's terms: light ones sum to half the threshold at most, the rest are heavy."""
+        order = np.lexsort((weight, item))
+        running = np.cumsum(weight[order])
+        before = np.concatenate(([0.0], running))[np.searchsorted(item[order], np.arange(n_items))]
+        light = np.zeros(len(item), bool)
+        light[order] = running - before[item[order]] <= self.min_score / 2
+        self.needed = self.min_score - np.bincount(item[light], weight[light], n_items)
+        self.heavy_items, self.heavy_weights = item[~light], weight[~light]
+        self.heavy_counts = np.bincount(term[~light], minlength=len(self.terms))
+        self.heavy_starts = np.cumsum(self.heavy_counts) - self.heavy_counts
+
+    def _hopeful(self, term: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The passages whose heavy terms leave some item within reach.
+
+        Passage p covers words up to ``last[p]`` and, as passages overlap by
+        half, a word lies in the last passage begun before it and maybe in the
+        one before that.
+        """
+        counts = self.heavy_counts[term]
+        word = np.repeat(np.arange(len(term)), counts)
+        entry = np.arange(len(word)) - np.repeat(np.cumsum(counts) - counts, counts) + self.heavy_starts[term[word]]
+        newest = np.searchsorted(first, word, "right") - 1
+        keys, weights = [], []
+        for back in (0, 1):
+            passage = newest - back
+            inside = (passage >= 0) & (word < last[passage])
+            keys.append(passage[inside] * len(self.needed) + self.heavy_items[entry[inside]])
+            weights.append(self.heavy_weights[entry[inside]])
+        found, which = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.bincount(which, np.concatenate(weights), len(found))
+        return np.unique(found[total >= self.needed[found % len(self.needed)] - 1e-9] // len(self.needed))
+
     @staticmethod
     def _item_grams(hashes: np.ndarray, answer: str | None) -> tuple[int, np.ndarray, np.ndarray]:
         """The run length, and the runs of the question and of the answer.
@@ -131,7 +164,7 @@ class ItemIndex:
                         skip(t, pivot)
         return found
 
-    def leaks(self, texts: pa.Array, min_score: float, min_overlap: float) -> list[tuple]:
+    def leaks(self, texts: pa.Array, min_overlap: float) -> list[tuple]:
         """(row, item number, score, question overlap, answer overlap) of every verified item."""
         data, offsets = utf8(texts)
         words = Splitter(SEPARATORS).words(data, offsets)
@@ -147,13 +180,9 @@ class ItemIndex:
         first = bounds[row] + step * self.longest
         last = np.minimum(first + 2 * self.longest, bounds[row + 1])
         a, b = np.searchsorted(known, first), np.searchsorted(known, last)
-        hopeful = np.zeros(len(row), bool)
-        for most in self.range_most:
-            total = np.concatenate(([0.0], np.cumsum(most[term], dtype=np.float64)))
-            hopeful |= total[b] - total[a] >= min_score - 1e-6
         best: dict[tuple[int, int], tuple] = {}
-        for p in np.flatnonzero(hopeful):
-            for item, score in self.search(np.unique(term[a[p]:b[p]]).tolist(), min_score):
+        for p in self._hopeful(term, a, b):
+            for item, score in self.search(np.unique(term[a[p]:b[p]]).tolist(), self.min_score):
                 size, question, answer = self.grams[item]
                 passage = _grams(words.hashes[first[p]:last[p]], size)
                 shares = [float(np.isin(part, passage).mean()) if len(part) else 1.0 for part in (question, answer)]
@@ -180,11 +209,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: str
         rows = usable.where(F.pmod(F.xxhash64("question"), F.lit(parts)) == part).orderBy("item_id", "question").collect()
         if not rows:
             continue
-        index = spark.sparkContext.broadcast(ItemIndex([r.item_id for r in rows], [r.question for r in rows], [r.answer for r in rows]))
+        index = spark.sparkContext.broadcast(ItemIndex([r.item_id for r in rows], [r.question for r in rows], [r.answer for r in rows], min_score))
 
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in pieces(batches, "text"):
-                leaks = index.value.leaks(batch.column(1), min_score, min_overlap)
+                leaks = index.value.leaks(batch.column(1), min_overlap)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column(0).take(pa.array([k[0] for k in leaks], pa.int64())),
                     "item_id": pa.array([index.value.ids[k[1]] for k in leaks], pa.int64()),

@@ -79,7 +79,7 @@ def test_block_max_search_equals_scoring_every_item():
     rng = random.Random(4)
     vocabulary = [f"v{int(rng.paretovariate(0.7))}" for _ in range(3000)]
     texts = [" ".join(rng.choice(vocabulary) for _ in range(rng.randrange(5, 40))) for _ in range(90)]
-    index = ItemIndex(list(range(90)), texts, [None] * 90)
+    index = ItemIndex(list(range(90)), texts, [None] * 90, 0.5)
     for _ in range(150):
         terms = sorted(rng.sample(range(len(index.terms)), rng.randrange(1, 60)))
         if rng.random() < 0.6:
