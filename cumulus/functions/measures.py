@@ -16,7 +16,7 @@ MICROS_PER_DAY = 86_400_000_000
 
 # A request date is exactly 'YYYY-MM-DD', optionally followed by 'T' or one
 # space and a 24-hour 'HH:MM:SS'. Whether the day exists is checked separately.
-REQUEST_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+REQUEST_DATE_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}([T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
 
 
 def safe_divide(numerator: Column, denominator: Column) -> Column:
@@ -60,7 +60,7 @@ def request_date(text: Column) -> Column:
     """
     day_text = F.substring(text, 1, 10)
     parsed = F.try_to_date(day_text, "yyyy-MM-dd")
-    well_formed = text.rlike(REQUEST_DATE_PATTERN)
+    well_formed = text.rlike(rf"\A{REQUEST_DATE_PATTERN}\z")
     real_day = F.date_format(parsed, "yyyy-MM-dd") == day_text
     return F.when(well_formed & real_day, parsed)
 
@@ -75,7 +75,7 @@ def parse_date_argument(value: str | _dt.date | _dt.datetime) -> _dt.date:
         return value.date()
     if isinstance(value, _dt.date):
         return value
-    if not isinstance(value, str) or not re.match(REQUEST_DATE_PATTERN, value):
+    if not isinstance(value, str) or not re.fullmatch(REQUEST_DATE_PATTERN, value):
         raise ValueError(f"not a date or date-time: {value!r}")
     return _dt.date.fromisoformat(value[:10])
 

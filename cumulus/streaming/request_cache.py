@@ -80,11 +80,12 @@ def _classify(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
         state.setTimeoutTimestamp(int(end_of_day))
 
 
-def classify_request_stream(calls: DataFrame, catalog: DataFrame, lateness: str = "1 hour") -> DataFrame:
+def classify_request_stream(calls: DataFrame, catalog: DataFrame, lateness: str = "25 hours") -> DataFrame:
     """Streaming classification of valid calls as 'miss' or 'hit'.
 
     `catalog` is a static DataFrame (a stream-static broadcast join);
-    `lateness` bounds how far out of time order calls may arrive.
+    `lateness` bounds how far out of time order calls may arrive. At more than a
+    day, every call whose day is still open is kept.
     """
     valid = checked_requests(calls, catalog).where(F.col("status") == STATUS_OK)
     keyed = valid.select("dataset_key", "request_day", "request_id", "requested_at").withWatermark(

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from panel_support import data_root
 from cumulus import jobs
 from cumulus.plans import reports
 from cumulus.sinks import busiest_request_day, publish_daily, read_dataset, served_entries

@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import types as T
 
-from conftest import assert_same_rows
+from panel_support import assert_same_rows
 from cumulus.plans import reports
 
 D = dt.date

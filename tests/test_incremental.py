@@ -4,7 +4,7 @@ reruns change nothing, and a stopped upsert resumes. Rows are made up for the te
 import datetime as dt
 from collections import defaultdict
 
-from conftest import assert_same_rows
+from panel_support import assert_same_rows
 from cumulus.plans import history, incremental, reports
 from cumulus.sources import CASE_REPORTS_SCHEMA
 from test_streaming import report

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import data_root
+from panel_support import data_root
 from cumulus.plans import history, quality
 from cumulus.plans.requests import request_dataset_keys, validate_requests
 from cumulus.sinks import export_json, read_json_records
@@ -184,3 +184,12 @@ def test_name_variants_trim_unicode_spaces_and_lower_case(spark):
         for t in set(texts) if t != "Bora"
     )
     assert got == expected
+
+
+def test_a_date_with_a_line_break_is_no_date(spark):
+    from cumulus.functions.measures import parse_date_argument, request_date
+
+    texts = spark.createDataFrame([("2021-03-05\n",), ("2021-03-05",), ("2021-03-05 10:00:00\n",)], "t string")
+    assert [r.d is not None for r in texts.select(request_date(texts.t).alias("d")).collect()] == [False, True, False]
+    with pytest.raises(ValueError):
+        parse_date_argument("2021-03-05\n")

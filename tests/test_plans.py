@@ -3,7 +3,7 @@ reports, and no plan pairs every row with every other."""
 
 import pytest
 
-from conftest import data_root
+from panel_support import data_root
 from cumulus.jobs import JOBS
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_root
+from panel_support import assert_same_rows, data_root
 from cumulus.operators import daily_totals
 from cumulus.plans import batch, history, reports
 from cumulus.sources import read_panel, read_requests

@@ -9,7 +9,7 @@ import shutil
 import tempfile
 
 
-from conftest import assert_same_rows
+from panel_support import assert_same_rows
 from cumulus.plans import history, reports
 from cumulus.plans.requests import replay_request_cache
 from cumulus.sources import CASE_REPORTS_SCHEMA, CONTENT_CATALOG_SCHEMA, CONTENT_REQUESTS_SCHEMA
