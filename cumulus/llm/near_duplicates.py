@@ -13,7 +13,7 @@ members that still lie in different classes and share a prefix shingle are
 compared. No link between different classes is lost.
 
 Most unequal pairs fall to an exact bound before their sets are fetched: each
-set carries the parities of its shingles in 256 bits, and two sets differ in at
+set carries the parities of its shingles in 2048 bits, and two sets differ in at
 least as many shingles as their parities differ in bits.
 
 Defined cases: a NULL or empty text has an empty set and links with nothing; a
@@ -34,12 +34,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.llm.components import connected_components
-from cumulus.llm.tokens import Splitter, distinct_per_row, lists, mix, pieces, shingles, utf8
+from cumulus.llm.tokens import SLICE_BYTES, Splitter, distinct_per_row, lists, mix, pieces, shingles, utf8
 from cumulus.session import materialize
 
 LOAD_BITS = 18
 BROADCAST_PAIRS = 1_000_000
-PARITIES = ["p0", "p1", "p2", "p3"]
+#: 64-bit words of shingle parities; they tell sets of up to about 9,000 shingles apart.
+PARITY_WORDS = 32
+PARITIES = [f"p{k}" for k in range(PARITY_WORDS)]
 
 
 def _shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,7 +58,7 @@ def _frequency_levels(texts: DataFrame, size: int) -> np.ndarray:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << LOAD_BITS, np.int64)
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", SLICE_BYTES):
             sets, _ = _shingle_sets(batch.column(0), size)
             total += np.bincount((sets >> np.uint64(64 - LOAD_BITS)).astype(np.int64), minlength=len(total))
         used = np.flatnonzero(total)
@@ -75,7 +77,7 @@ def _fingerprints(texts: DataFrame, size: int, percent: int, levels: np.ndarray)
     shared = texts.sparkSession.sparkContext.broadcast(levels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", SLICE_BYTES):
             sets, firsts = _shingle_sets(batch.column(1), size)
             n = np.diff(firsts)
             row = np.repeat(np.arange(len(n)), n)
@@ -85,15 +87,15 @@ def _fingerprints(texts: DataFrame, size: int, percent: int, levels: np.ndarray)
             place = np.arange(len(sets)) - firsts[row]
             chosen = order[place < prefix[row]]
             whole = np.concatenate(([0], np.cumsum(mix(sets), dtype=np.uint64))).astype(np.uint64)
-            bit = (mix(sets + np.uint64(1)) >> np.uint64(56)).astype(np.int64)
-            parity = np.zeros((len(n), 4), np.uint64)
+            bit = (mix(sets + np.uint64(1)) >> np.uint64(53)).astype(np.int64)
+            parity = np.zeros((len(n), PARITY_WORDS), np.uint64)
             np.bitwise_xor.at(parity, (row, bit >> 6), np.uint64(1) << (bit & 63).astype(np.uint64))
             bounds = np.concatenate(([0], np.cumsum(prefix)))
             tops = np.concatenate(([0], np.cumsum(mix(sets[chosen] + np.uint64(2)), dtype=np.uint64))).astype(np.uint64)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(n, pa.int64()), pa.array((whole[firsts[1:]] - whole[firsts[:-1]]).view(np.int64)),
                 pa.array((tops[bounds[1:]] - tops[bounds[:-1]]).view(np.int64)), lists(sets[chosen], bounds),
-                *[pa.array(parity[:, k].view(np.int64)) for k in range(4)],
+                *[pa.array(parity[:, k].view(np.int64)) for k in range(PARITY_WORDS)],
             ], ["id", "n", "set_hash", "prefix_hash", "prefix", *PARITIES])
 
     return texts.mapInArrow(run, "id long, n long, set_hash long, prefix_hash long, prefix array<long>, "
@@ -122,7 +124,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     near = F.broadcast if pairs.count() <= BROADCAST_PAIRS else (lambda frame: frame)
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", SLICE_BYTES):
             sets, firsts = _shingle_sets(batch.column("text"), size)
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), lists(sets, firsts)], ["a", "b", "shingles"])
 
