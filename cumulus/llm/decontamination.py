@@ -4,7 +4,8 @@ The items form a BM25 inverted index with block maxima. Every passage of every
 document is a query: passages overlap by half and are twice as long as the
 longest item, so each copy of an item lies whole in one of them. All items above
 a score threshold are retrieved with block-max WAND and then verified by the
-share of five-word runs of their question and of their answer in the passage.
+share of five-word runs of their question and of their answer in the passage; an
+item without a separate answer is verified as a whole.
 Before that, all passages of a batch are bounded together: an item's light terms
 alone stay below the threshold, so a passage without enough of its heavy terms
 needs no search.
@@ -108,16 +109,14 @@ class ItemIndex:
     def _item_grams(hashes: np.ndarray, answer: str | None) -> tuple[int, np.ndarray, np.ndarray]:
         """The run length, and the runs of the question and of the answer.
 
-        Without a separate answer, the last quarter of the item, eight words at
-        least, stands for it.
+        Without a separate answer, all runs are the question's.
         """
         n = len(hashes)
         size = max(1, min(GRAM, n))
-        if answer:
-            last = len(Splitter(SEPARATORS).words(*utf8(pa.array([answer]))).hashes)
-        else:
-            last = max(n // 4, 8)
         grams = _grams(hashes, size)
+        last = len(Splitter(SEPARATORS).words(*utf8(pa.array([answer or ""]))).hashes)
+        if not last:
+            return size, grams, grams[:0]
         split = max(0, min(len(grams) - 1, n - last - size // 2))
         return size, grams[:split], grams[split:]
 
@@ -185,9 +184,9 @@ class ItemIndex:
             for item, score in self.search(np.unique(term[a[p]:b[p]]).tolist(), self.min_score):
                 size, question, answer = self.grams[item]
                 passage = _grams(words.hashes[first[p]:last[p]], size)
-                shares = [float(np.isin(part, passage).mean()) if len(part) else 1.0 for part in (question, answer)]
+                shares = [float(np.isin(part, passage).mean()) if len(part) else None for part in (question, answer)]
                 key = (int(row[p]), item)
-                if min(shares) >= min_overlap and (key not in best or best[key][0] < score):
+                if all(share is None or share >= min_overlap for share in shares) and (key not in best or best[key][0] < score):
                     best[key] = (score, *shares)
         return [(*key, *value) for key, value in best.items()]
 
@@ -196,6 +195,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: str
                question: str = "text", answer: str | None = None, min_score: float = 0.5, min_overlap: float = 0.5) -> DataFrame:
     """One row per document and benchmark item found in it.
 
+    The overlap of a part without runs of its own, such as an answer that is not
+    given, is NULL.
+
     An index holds MAX_ITEMS items at most; a larger benchmark is split over
     several indexes, each searched by every passage.
     """

@@ -122,3 +122,14 @@ def test_separate_answers_must_occur_too(spark):
     docs = spark.createDataFrame([(1, f"quiz night: {question}? {answer}!"), (2, f"{question}? nobody knows the reply to this one at all")],
                                  "doc_id long, text string")
     assert [r.doc_id for r in find_leaks(docs, items, answer="answer").collect()] == [1]
+
+
+def test_items_without_an_answer_are_found_with_any_one_word_changed(spark):
+    words = [f"word{i}" for i in range(30)]
+    copies = [" ".join(["before", *words[:i], "other", *words[i + 1:], "after"]) for i in range(30)]
+    items = spark.createDataFrame([(1, " ".join(words), None), (2, "quite another passage about nothing of the kind", None)],
+                                  "item_id long, text string, answer string")
+    docs = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
+    for answer in (None, "answer"):
+        found = find_leaks(docs, items, answer=answer).collect()
+        assert sorted((r.doc_id, r.item_id, r.answer_overlap) for r in found) == [(i, 1, None) for i in range(30)]
