@@ -20,6 +20,7 @@ an empty result. Result columns replace input columns of the same name.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
@@ -54,10 +55,11 @@ WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 class Element:
     """An element with its text and child elements in order."""
 
-    __slots__ = ("tag", "furniture", "parts")
+    __slots__ = ("tag", "furniture", "in_article", "parts", "size", "digest")
 
-    def __init__(self, tag: str, furniture: bool):
-        self.tag, self.furniture, self.parts = tag, furniture, []
+    def __init__(self, tag: str, furniture: bool, in_article: bool = False):
+        self.tag, self.furniture, self.in_article, self.parts = tag, furniture, in_article, []
+        self.size, self.digest = 0, b""
 
 
 def is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
@@ -81,10 +83,16 @@ class PageParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html", False)
         self.open = [self.root]
+        self.open_tags: Counter[str] = Counter()  # spares looking for tags that are not open
+        #: Every element outside furniture, parents before their children.
+        self.elements = [self.root]
 
     def _close(self, tags: frozenset, stop: frozenset = frozenset()) -> None:
+        if not any(map(self.open_tags.get, tags)):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag in tags:
+                self.open_tags.subtract(e.tag for e in self.open[depth:])
                 del self.open[depth:]
                 return
             if self.open[depth].tag in stop:
@@ -101,12 +109,14 @@ class PageParser(HTMLParser):
             elif tag == "hr":
                 self.open[-1].parts.append(Element(tag, False))
             return
-        inside = self.open[-1].furniture
-        in_article = any(e.tag in ("article", "main") for e in self.open)
-        element = Element(tag, inside or is_furniture(tag, dict(attrs), in_article))
+        parent = self.open[-1]
+        element = Element(tag, parent.furniture or is_furniture(tag, dict(attrs), parent.in_article),
+                          parent.in_article or tag in ("article", "main"))
         if not element.furniture:
-            self.open[-1].parts.append(element)
+            parent.parts.append(element)
+            self.elements.append(element)
         self.open.append(element)
+        self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -121,79 +131,83 @@ class PageParser(HTMLParser):
             self.open[-1].parts.append(data)
 
 
-def _find(element: Element, tag: str) -> list[Element]:
-    """The outermost elements of a tag."""
-    if element.tag == tag:
-        return [element]
-    return [found for part in element.parts if not isinstance(part, str) for found in _find(part, tag)]
+def _find(root: Element, tag: str) -> list[Element]:
+    """The outermost elements of a tag, in page order."""
+    found, waiting = [], [root]
+    while waiting:
+        element = waiting.pop()
+        if element.tag == tag:
+            found.append(element)
+        else:
+            waiting.extend(part for part in reversed(element.parts) if not isinstance(part, str))
+    return found
+
 
+def _measure(elements: list[Element]) -> None:
+    """Set every element's size, in characters other than white space, and the hash of its tags and text.
 
-def content_of(html: str) -> list[Element]:
-    """The elements that hold a page's content."""
+    Parents come before their children, so going backwards each element finds
+    its children done.
+    """
+    for element in reversed(elements):
+        state, size = blake2b(element.tag.encode("utf-8", "replace"), digest_size=8), 0
+        for part in element.parts:
+            if isinstance(part, str):
+                words = part.split()
+                size += sum(map(len, words))
+                state.update(b"\0" + " ".join(words).encode("utf-8", "replace"))
+            else:
+                size += part.size
+                state.update(b"\1" + part.digest)
+        element.size, element.digest = size, state.digest()
+
+
+def content_of(html: str, measured: bool = True) -> list[Element]:
+    """The elements that hold a page's content; sizes and hashes are set if ``measured``."""
     parser = PageParser()
     parser.feed(html)
     parser.close()
+    if measured:
+        _measure(parser.elements)
     return _find(parser.root, "article") or _find(parser.root, "main") or [parser.root]
 
 
 def blocks(elements: list[Element], template: frozenset[int] = frozenset()) -> list[str]:
     """The text blocks in page order, without subtrees in ``template``."""
     found, line = [], []
-
-    def end() -> None:
-        if text := " ".join("".join(line).split()):
-            found.append(text)
-        line.clear()
-
-    def walk(element: Element) -> None:
-        if template and subtree_hash(element) in template:
-            return
-        block = element.tag not in INLINE
-        if block:
-            end()
-        for part in element.parts:
-            line.append(part) if isinstance(part, str) else walk(part)
-        if block:
-            end()
-
-    for element in elements:
-        walk(element)
+    # None stands for the edge of a block.
+    waiting: list[Element | str | None] = [None, *reversed(elements)]
+    while waiting:
+        part = waiting.pop()
+        if part is None:
+            if text := " ".join("".join(line).split()):
+                found.append(text)
+            line.clear()
+        elif isinstance(part, str):
+            line.append(part)
+        elif not template or subtree_hash(part) not in template:
+            edge = () if part.tag in INLINE else (None,)
+            waiting += (*edge, *reversed(part.parts), *edge)
     return found
 
 
 def subtree_hash(element: Element) -> int:
-    """A 64-bit hash of an element's tags and text."""
-    state = blake2b(digest_size=8)
-
-    def walk(e: Element) -> None:
-        state.update(f"<{e.tag}>".encode())
-        for part in e.parts:
-            if isinstance(part, str):
-                state.update(" ".join(part.split()).encode("utf-8", "replace"))
-            else:
-                walk(part)
-        state.update(b"</>")
-
-    walk(element)
-    return int.from_bytes(state.digest(), "big", signed=True)
+    """A measured element's hash as a signed 64-bit number."""
+    return int.from_bytes(element.digest, "big", signed=True)
 
 
 def template_candidates(elements: list[Element]) -> set[int]:
     """Hashes of the subtrees that may belong to a site's template."""
     found: set[int] = set()
-    total = sum(map(len, blocks(elements)))
-
-    def walk(element: Element, in_article: bool) -> None:
-        for part in element.parts:
-            if isinstance(part, str) or part.tag in INLINE or (in_article and part.tag in PROSE):
+    total = sum(element.size for element in elements)
+    waiting = list(elements)
+    while waiting:
+        for part in (element := waiting.pop()).parts:
+            if isinstance(part, str) or part.tag in INLINE or (element.in_article and part.tag in PROSE):
                 continue
-            size = sum(map(len, blocks([part])))
-            if size and 2 * size <= total:
+            if part.size and 2 * part.size <= total:
                 found.add(subtree_hash(part))
-            walk(part, in_article)
-
-    for element in elements:
-        walk(element, element.tag in ("article", "main"))
+            waiting.append(part)
     return found
 
 
@@ -232,7 +246,7 @@ def extract_text(pages: DataFrame, id: str = "page_id", url: str = "url", html:
     joined = given.join(hits, given[id] == hits["id"], "left").select(*[given[c] for c in given.columns], "template_subtrees")
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        texts = ["\n".join(blocks(content_of(page or ""), frozenset(template or ())))
+        texts = ["\n".join(blocks(content_of(page or "", bool(template)), frozenset(template or ())))
                  for page, template in zip(batch.column(html).to_pylist(), batch.column("template_subtrees").to_pylist())]
         return [pa.array(texts, pa.string())]
 

@@ -41,6 +41,12 @@ def test_recurring_subtrees_of_a_host_go_and_repeated_paragraphs_of_articles_sta
     assert found[200] == "Start All\nStory 200 is told here at some length.\nIt ends well, as all of them do.\nImprint"
 
 
+def test_pages_nested_to_any_depth_are_read(spark):
+    page = "<body><div>Start</div>" + "<font>" * 3000 + "<div>" * 3000 + "<p>Story %d told at length, far down.</p>"
+    rows = [(i, f"http://deep.example/{i}", page % i, None) for i in range(6)]
+    assert texts(spark, rows, min_pages=5) == {i: f"Story {i} told at length, far down." for i in range(6)}
+
+
 def test_archives_give_back_every_page(spark, scratch):
     rng = random.Random(3)
     bodies = ["", "<p>same</p>", "é" * 70_000, "<p>a\r\n\r\nb</p>"]
