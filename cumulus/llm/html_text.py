@@ -4,8 +4,10 @@ Every page is parsed into a tree. Elements whose name, role or class says what
 they are (menus, footers, adverts, forms, comments and the like) go at once. For
 the rest, subtrees are hashed and counted per host in Spark; a subtree that
 recurs on many of a host's pages is part of its template and is deleted too.
-Plain paragraphs and headings of an article are never template, however often
-they recur, nor is a subtree that holds most of its page's text.
+Pages with the same content count once, so copies do not make a template of what
+they say. Paragraphs, headings, lists, tables and figures of an article are never
+template, however often they recur, nor is a subtree that holds most of its
+page's text.
 
 The text is that of the page's articles, else of its main element, else of its
 body. White space in a block becomes single spaces, blocks are joined by line
@@ -35,7 +37,9 @@ from cumulus.session import materialize
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strong "
                    "strike sub sup time tt u var wbr".split())
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+#: Elements that are content wherever an article has them.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd table caption thead tbody tfoot tr td th figure "
+                  "figcaption details summary".split())
 #: A start tag of the key closes an open element of the same group.
 CLOSES = {tag: frozenset(group.split()) for group in ("p", "li", "dt dd", "td th", "tr", "option") for tag in group.split()}
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main "
@@ -211,10 +215,17 @@ def template_candidates(elements: list[Element]) -> set[int]:
     return found
 
 
-def site_templates(subtrees: DataFrame, pages: DataFrame, min_pages: int, min_percent: int) -> DataFrame:
-    """(host, subtree) found on enough of a host's pages."""
-    often = subtrees.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
-    totals = pages.groupBy("host").agg(F.count("*").alias("pages"))
+def content_hash(elements: list[Element]) -> int:
+    """One 64-bit hash for all of a page's content."""
+    return int.from_bytes(blake2b(b"".join(e.digest for e in elements), digest_size=8).digest(), "big", signed=True)
+
+
+def site_templates(pages: DataFrame, min_pages: int, min_percent: int) -> DataFrame:
+    """(host, subtree) found on enough of a host's pages; pages with the same content count once."""
+    distinct = pages.groupBy("host", "content").agg(F.first("subtrees").alias("subtrees"))
+    often = (distinct.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree")
+             .agg(F.count("*").alias("n")).where(F.col("n") >= min_pages))
+    totals = distinct.groupBy("host").agg(F.count("*").alias("pages"))
     return often.join(totals, "host").where(100 * F.col("n") >= min_percent * F.col("pages")).select("host", "subtree")
 
 
@@ -222,8 +233,8 @@ def extract_text(pages: DataFrame, id: str = "page_id", url: str = "url", html:
                  min_percent: int = 20, broadcast_rows: int = 20_000) -> DataFrame:
     """Every row with ``main_text``.
 
-    A subtree on ``min_pages`` or more pages of a host, and on ``min_percent``
-    or more of them, is template. Pages that hold one meet the list of their
+    A subtree on ``min_pages`` or more different pages of a host, and on
+    ``min_percent`` or more of them, is template. Pages that hold one meet the list of their
     template subtrees by id: broadcast while there are few, shuffled otherwise.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"//([^/:?#]+)", 1)), F.lit(""))
@@ -231,13 +242,15 @@ def extract_text(pages: DataFrame, id: str = "page_id", url: str = "url", html:
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(i, h, s) for i, h, text in zip(*(c.to_pylist() for c in batch.columns))
-                     for s in template_candidates(content_of(text))]
-            yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.string()),
-                                              pa.array([f[2] for f in found], pa.int64())], ["id", "host", "subtree"])
-
-    subtrees = materialize(rows.mapInArrow(candidates, "id long, host string, subtree long"))
-    templates = site_templates(subtrees, rows.select("host"), min_pages, min_percent)
+            contents = [content_of(page) for page in batch.column("html").to_pylist()]
+            yield pa.RecordBatch.from_arrays([
+                batch.column("id"), batch.column("host"), pa.array(map(content_hash, contents), pa.int64()),
+                pa.array([list(template_candidates(content)) for content in contents], pa.list_(pa.int64()))],
+                ["id", "host", "content", "subtrees"])
+
+    parsed = materialize(rows.mapInArrow(candidates, "id long, host string, content long, subtrees array<long>"))
+    templates = site_templates(parsed, min_pages, min_percent)
+    subtrees = parsed.select("id", "host", F.explode("subtrees").alias("subtree"))
     hits = materialize(subtrees.join(templates, ["host", "subtree"]).groupBy("id").agg(F.collect_set("subtree").alias("template_subtrees")))
     small = hits.limit(broadcast_rows + 1).count() <= broadcast_rows
     hits = F.broadcast(hits) if small else hits

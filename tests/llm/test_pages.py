@@ -41,6 +41,17 @@ def test_recurring_subtrees_of_a_host_go_and_repeated_paragraphs_of_articles_sta
     assert found[200] == "Start All\nStory 200 is told here at some length.\nIt ends well, as all of them do.\nImprint"
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    """Copies, with and without an article, and cells that recur in the tables of different articles."""
+    story = "<div>The bridge was closed.</div><div>Boats went on.</div><section>It opened again in May.</section>"
+    pages = {"plain": f"<body>{story}</body>", "article": f"<body><article>{story}</article></body>"}
+    rows = [(100 * k + i, f"http://{kind}.example/{i}", page, None) for k, (kind, page) in enumerate(pages.items()) for i in range(30)]
+    rows += [(200 + i, f"http://table.example/{i}", f"<article><h1>Match {i}</h1><table><tr><td>Home<td>{i}</table></article>", None) for i in range(30)]
+    found = texts(spark, rows)
+    assert {found[i] for i in range(30)} | {found[100 + i] for i in range(30)} == {"The bridge was closed.\nBoats went on.\nIt opened again in May."}
+    assert found[207] == "Match 7\nHome\n7"
+
+
 def test_pages_nested_to_any_depth_are_read(spark):
     page = "<body><div>Start</div>" + "<font>" * 3000 + "<div>" * 3000 + "<p>Story %d told at length, far down.</p>"
     rows = [(i, f"http://deep.example/{i}", page % i, None) for i in range(6)]
