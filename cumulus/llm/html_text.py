@@ -1,7 +1,9 @@
 """Main text of web pages by removing each site's templates.
 
-Every page is parsed into a tree. Elements whose name, role or class says what
-they are (menus, footers, adverts, forms, comments and the like) go at once. For
+Every page is parsed into a tree. Elements whose tag says what they are (menus,
+footers, scripts and the like) go at once. Forms and elements whose role, class
+or id names furniture go once the tree is built, unless they hold the page's
+content: names such as "has-sidebar" are also given to wrappers of whole pages. For
 the rest, subtrees are hashed and counted per host in Spark; a subtree that
 recurs on many of a host's pages is part of its template and is deleted too.
 Pages with the same content count once, so copies do not make a template of what
@@ -44,7 +46,7 @@ PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd table ca
 CLOSES = {tag: frozenset(group.split()) for group in ("p", "li", "dt dd", "td th", "tr", "option") for tag in group.split()}
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main "
                            "nav ol p pre section table ul".split())
-FURNITURE = frozenset("head script style noscript template nav footer aside form iframe object svg canvas button select "
+FURNITURE = frozenset("head script style noscript template nav footer aside iframe object svg canvas button select "
                       "textarea dialog menu audio video".split())
 FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu".split())
 #: Words in a class or id that name page furniture.
@@ -53,39 +55,86 @@ FURNITURE_WORDS = frozenset(
     "breadcrumb breadcrumbs sidebar masthead footer cookie cookies consent gdpr notice popup modal overlay newsletter "
     "subscribe signup login comment comments disqus replies share sharing social related recommended toolbar pagination "
     "pager skip".split())
+#: Elements that say they are content.
+CONTENT = {"article": 1, "main": 2}
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Element:
-    """An element with its text and child elements in order."""
+    """An element with its text and child elements in order.
 
-    __slots__ = ("tag", "furniture", "in_article", "parts", "size", "digest")
+    ``doubt`` is 1 if a part of its names is a word for furniture, 2 if a whole
+    name is; ``under`` is the most doubt about it and the elements around it.
+    ``holds`` adds up the CONTENT numbers of what it contains.
+    """
+
+    __slots__ = ("tag", "furniture", "doubt", "under", "in_article", "parts", "own", "size", "holds", "digest")
 
-    def __init__(self, tag: str, furniture: bool, in_article: bool = False):
-        self.tag, self.furniture, self.in_article, self.parts = tag, furniture, in_article, []
-        self.size, self.digest = 0, b""
+    def __init__(self, tag: str, furniture: bool = False, doubt: int = 0, under: int = 0, in_article: bool = False):
+        self.tag, self.furniture, self.doubt, self.under, self.in_article = tag, furniture, doubt, under, in_article
+        self.parts, self.own, self.size, self.holds, self.digest = [], 0, 0, 0, b""
 
 
 def is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
-    """Whether an element says itself that it is not content."""
-    if tag in FURNITURE or "hidden" in attributes or (tag == "header" and not in_article):
-        return True
-    if not attributes or tag in ("html", "body", "main"):
-        return False
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
+    """Whether an element's tag says that it is not content, or it is hidden."""
+    return tag in FURNITURE or "hidden" in attributes or (tag == "header" and not in_article)
+
+
+def furniture_doubt(tag: str, attributes: dict[str, str | None], in_article: bool) -> int:
+    """How far an element's names call it furniture: 0 not at all, 1 in part, 2 outright."""
+    if tag in ("html", "body", "main"):
+        return 0
+    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}" if attributes else ""
+    if not FURNITURE_WORDS.isdisjoint(names.lower().split()):
+        return 2
     if tag == "article":
-        return not FURNITURE_WORDS.isdisjoint(names.lower().split())
+        return 0
     words = {w.lower() for w in WORD.findall(names)}
-    return (not FURNITURE_WORDS.isdisjoint(words) or (attributes.get("role") or "") in FURNITURE_ROLES
-            or ("header" in words and not in_article))
+    return int(tag == "form" or not FURNITURE_WORDS.isdisjoint(words) or (attributes.get("role") or "") in FURNITURE_ROLES
+               or ("header" in words and not in_article))
+
+
+def _drop_furniture(elements: list[Element]) -> list[Element]:
+    """Take out elements named as furniture that do not hold the page's content; returns those left.
+
+    An element holds it with a main element, with more than half of the page's
+    text, or with an article if none stands elsewhere and no more text does. One
+    named outright, such as a list of comments longer than its article, is
+    furniture at any length if articles outside have a tenth of the text.
+    """
+    for element in reversed(elements):
+        size, holds = element.own, 0
+        for part in element.parts:
+            if not isinstance(part, str):
+                size += part.size
+                holds |= part.holds | (0 if part.doubt else CONTENT.get(part.tag, 0))
+        element.size, element.holds = size, holds
+    total = elements[0].size
+    story = sum(e.own for e in elements if e.in_article and e.under < 2)
+    clear = sum(e.own for e in elements if e.in_article and not e.under)
+    plain = sum(e.own for e in elements if not e.under)
+
+    def stays(element: Element) -> bool:
+        if not element.doubt or element.holds & CONTENT["main"]:
+            return True
+        if element.doubt == 2 and story and 10 * story >= total:
+            return False
+        return 2 * element.size > total or bool(element.holds & CONTENT["article"] and not clear and element.size >= plain)
+
+    left, waiting = [], [elements[0]]
+    while waiting:
+        left.append(element := waiting.pop())
+        element.parts = [part for part in element.parts if isinstance(part, str) or stays(part)]
+        waiting.extend(part for part in element.parts if not isinstance(part, str))
+    return left
 
 
 class PageParser(HTMLParser):
-    """Builds the tree of a page, skipping what lies in furniture."""
+    """Builds the tree of a page, skipping what lies in furniture by its tag."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = Element("html", False)
+        self.root = Element("html")
         self.open = [self.root]
         self.open_tags: Counter[str] = Counter()  # spares looking for tags that are not open
         #: Every element outside furniture, parents before their children.
@@ -111,12 +160,15 @@ class PageParser(HTMLParser):
             if tag == "br":
                 self.open[-1].parts.append(" ")
             elif tag == "hr":
-                self.open[-1].parts.append(Element(tag, False))
+                self.open[-1].parts.append(Element(tag))
             return
         parent = self.open[-1]
-        element = Element(tag, parent.furniture or is_furniture(tag, dict(attrs), parent.in_article),
-                          parent.in_article or tag in ("article", "main"))
-        if not element.furniture:
+        attributes = dict(attrs)
+        if parent.furniture or is_furniture(tag, attributes, parent.in_article):
+            element = Element(tag, True)
+        else:
+            doubt = furniture_doubt(tag, attributes, parent.in_article)
+            element = Element(tag, False, doubt, max(parent.under, doubt), parent.in_article or tag in CONTENT)
             parent.parts.append(element)
             self.elements.append(element)
         self.open.append(element)
@@ -131,8 +183,9 @@ class PageParser(HTMLParser):
         self._close(frozenset((tag,)))
 
     def handle_data(self, data):
-        if not self.open[-1].furniture:
-            self.open[-1].parts.append(data)
+        if not (element := self.open[-1]).furniture:
+            element.parts.append(data)
+            element.own += sum(map(len, data.split()))
 
 
 def _find(root: Element, tag: str) -> list[Element]:
@@ -154,12 +207,10 @@ def _measure(elements: list[Element]) -> None:
     its children done.
     """
     for element in reversed(elements):
-        state, size = blake2b(element.tag.encode("utf-8", "replace"), digest_size=8), 0
+        state, size = blake2b(element.tag.encode("utf-8", "replace"), digest_size=8), element.own
         for part in element.parts:
             if isinstance(part, str):
-                words = part.split()
-                size += sum(map(len, words))
-                state.update(b"\0" + " ".join(words).encode("utf-8", "replace"))
+                state.update(b"\0" + " ".join(part.split()).encode("utf-8", "replace"))
             else:
                 size += part.size
                 state.update(b"\1" + part.digest)
@@ -171,8 +222,11 @@ def content_of(html: str, measured: bool = True) -> list[Element]:
     parser = PageParser()
     parser.feed(html)
     parser.close()
+    elements = parser.elements
+    if any(element.doubt for element in elements):
+        elements = _drop_furniture(elements)
     if measured:
-        _measure(parser.elements)
+        _measure(elements)
     return _find(parser.root, "article") or _find(parser.root, "main") or [parser.root]
 
 

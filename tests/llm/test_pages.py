@@ -4,7 +4,7 @@ import base64
 import hashlib
 import random
 
-from cumulus.llm.html_text import extract_text
+from cumulus.llm.html_text import blocks, content_of, extract_text
 from cumulus.llm.warc import LoserTree, index_archives, open_folder, read_members, url_key, write_archives
 
 SCHEMA = "page_id long, url string, html string, main_text string"
@@ -41,6 +41,19 @@ def test_recurring_subtrees_of_a_host_go_and_repeated_paragraphs_of_articles_sta
     assert found[200] == "Start All\nStory 200 is told here at some length.\nIt ends well, as all of them do.\nImprint"
 
 
+def test_wrappers_named_like_furniture_keep_the_page():
+    text = lambda page: "\n".join(blocks(content_of(page)))
+    story, advert = "<article><h1>Tide</h1><p>The water came at noon.</p></article>", "<div class=ad>Buy a boat</div>"
+    for wrapper in ('<form id="aspnetForm">', '<div class="layout has-sidebar">', '<div id="page" class="no-banner">', "<div role=form>"):
+        end = f"</{wrapper[1:5].strip()}>"
+        assert text(f"<body>{wrapper}{advert}{story}{end}</body>") == "Tide\nThe water came at noon."
+        assert text(f"<body>{wrapper}{advert}<p>The water came at noon.</p>{end}</body>") == "The water came at noon."
+    comments = "<section class=comments>" + "<article><p>I was there and saw it too.</p></article>" * 5 + "</section>"
+    assert text(f"<div class=has-sidebar>{story}{comments}</div>") == text(story + comments) == "Tide\nThe water came at noon."
+    related = "<div class=related-posts><article>Ebb</article></div>"
+    assert text(f"<div><p>The water came at noon.</p></div>{related}") == "The water came at noon."
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     """Copies, with and without an article, and cells that recur in the tables of different articles."""
     story = "<div>The bridge was closed.</div><div>Boats went on.</div><section>It opened again in May.</section>"
