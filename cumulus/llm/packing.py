@@ -18,6 +18,7 @@ input columns are not carried along.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -37,21 +38,26 @@ PIECES = "doc_id long, start long, length long, tokens binary, doc_tokens long,
 
 
 @lru_cache(maxsize=1)
-def _encoding(ranks_file: str) -> tiktoken.Encoding:
+def _encoding(ranks_file: str, added_file: str | None = None) -> tiktoken.Encoding:
+    """The vocabulary with the added tokens that a tokenizer's JSON file lists."""
+    added = {}
+    if added_file:
+        with open(added_file, encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(ranks_file), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(ranks_file), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
-    """The text's ids; very long texts go in parts, cut where no token can span."""
+    """The text's ids, added tokens included; very long texts go in parts, cut where no token can span."""
     if len(text) <= TEXT_CHARS:
-        return encoding.encode_to_numpy(text, disallowed_special=())
+        return encoding.encode_to_numpy(text, allowed_special="all")
     parts, a = [], 0
     while a < len(text):
         cut = re.compile(r"(?<=\S)\s").search(text, a + TEXT_CHARS)
         b = cut.start() if cut else len(text)
-        parts.append(encoding.encode_to_numpy(text[a:b], disallowed_special=()))
+        parts.append(encoding.encode_to_numpy(text[a:b], allowed_special="all"))
         a = b
     return np.concatenate(parts)
 
@@ -123,17 +129,18 @@ class _Packer:
 
 
 def pack(docs: DataFrame, ranks_file: str, id: str = "doc_id", text: str = "text", capacity: int = 1024,
-         end_id: int = 0) -> DataFrame:
+         end_id: int = 0, added_file: str | None = None) -> DataFrame:
     """One row per piece: its ids (little-endian 32-bit), place in the document and in the sequence.
 
-    A document's ids are those of its text and then ``end_id``. Sequence ids are
+    A document's ids are those of its text and then ``end_id``. Added tokens of
+    ``added_file``, a tokenizer's JSON file, get their own ids wherever a text has them. Sequence ids are
     unique over the table; offsets run from 0 without gaps.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("tokens", pa.binary()),
                         ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks_file)
+        encoding = _encoding(ranks_file, added_file)
         packer = _Packer(capacity, TaskContext.get().partitionId() << 33)
 
         def ready(least: int) -> Iterator[pa.RecordBatch]:

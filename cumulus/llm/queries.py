@@ -67,7 +67,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed(docs: DataFrame) -> DataFrame:
     """Documents as pieces of sequences, with a checksum in place of the ids."""
-    pieces = packing.pack(docs, _vocabulary_file("byte_bpe_50k.tiktoken"))
+    pieces = packing.pack(docs, _vocabulary_file("byte_bpe_50k.tiktoken"), added_file=_vocabulary_file("byte_bpe_50k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
