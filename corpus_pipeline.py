@@ -39,10 +39,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item.
+
+    Rows are told apart by id and text together, so each is judged by its own
+    text also where ids are NULL or repeated.
+    """
     items = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
-    leaks = decontamination.find_leaks(docs, items).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    key = F.xxhash64(docs["doc_id"], docs["text"])
+    leaks = decontamination.find_leaks(docs.select(key.alias("row_key"), "text"), items, id="row_key")
+    leaks = leaks.select(F.col("doc_id").alias("leak_key")).distinct()
+    return docs.join(leaks, key == leaks["leak_key"], "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
