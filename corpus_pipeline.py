@@ -33,7 +33,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every class of near duplicates."""
+    """The document with the smallest id of every class of near duplicates.
+
+    Documents with a NULL id are not compared and all stay.
+    """
     classes = near_duplicates.near_duplicate_classes(docs)
     return docs.join(classes.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
