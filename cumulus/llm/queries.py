@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm import decontamination, html_text, language_id, line_dedup, long_repeats, near_duplicates, packing, quality_rules, toxicity, warc
+from cumulus.llm import decontamination, html_text, language_id, license_scan, line_dedup, long_repeats, near_duplicates, packing, quality_rules, toxicity, warc
 from cumulus.session import work_folder
 
 
@@ -99,3 +99,14 @@ def documents_without_long_repeats(spark: SparkSession, folder: str) -> DataFram
     """What is left of every document without bytes in strings of 200 that occur elsewhere."""
     found = long_repeats.remove_long_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """The license statements of every document."""
+    found = license_scan.scan_licenses(_table(spark, folder, "documents").select("doc_id", "text"))
+    starts = F.col("phrase_places.start")
+    return found.select(
+        "doc_id", "n_words", F.size("phrase_places").cast("long").alias("n_base"),
+        F.array_min(starts).cast("long").alias("first_word"), F.array_max(starts).cast("long").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("phrase_places.label")), ",").alias("base_labels"),
+        F.array_join("license_labels", ",").alias("labels"), F.col("license_score").alias("score"))
