@@ -11,12 +11,14 @@ is given, and return the rows read back.
 Run one from the command line::
 
     python -m cumulus.jobs evolution_all_countries /data/panel --show 20
+    python -m cumulus.jobs run_content /data/panel --key country_summary --country Belmora
 """
 
 from __future__ import annotations
 
 import argparse
 import datetime as _dt
+import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,13 +33,16 @@ from cumulus.functions import (
     percent_rate,
     request_date,
     safe_divide,
+    today_utc,
 )
 from cumulus.operators import rows_on_country_latest, rows_on_table_latest
-from cumulus.plans import batch, history, incremental, quality, refresh, reports
+from cumulus.plans import batch, forecast, history, incremental, quality, refresh, reports, revisions
 from cumulus.plans import requests as calls
+from cumulus.plans import contents
 from cumulus.plans.contents import answer_records
-from cumulus.session import work_folder
-from cumulus.sinks import busiest_request_day, export_json, publish_daily, read_json_records
+from cumulus.plans.missing_answers import explain_missing_answers as explain_missing
+from cumulus.session import materialize, work_folder
+from cumulus.sinks import busiest_request_day, export_json, publish_daily, read_json_records, rerun_due, rerun_interrupted
 from cumulus.sources import (
     load_panel,
     read_case_reports,
@@ -175,6 +180,31 @@ def countries_all_time(spark: SparkSession, root: str) -> DataFrame:
     return reports.countries_all_time(read_panel(spark, root))
 
 
+SAMPLE_CONTENT = {
+    "key": "country_closest_date_total_by_territory",
+    "country": "Lunmark",
+    "start_date": "2022-12-31T08:30:00",
+}
+
+
+def run_content(
+    spark: SparkSession,
+    root: str,
+    key: str | None = None,
+    country: str | None = None,
+    country_list: Sequence[str] | None = None,
+    start_date: str | None = None,
+    today: str | None = None,
+) -> DataFrame:
+    """Any one content of the catalog with the caller's own parameters (without any, a sample call)."""
+    given = {"key": key, "country": country, "country_list": country_list, "start_date": start_date, "today": today}
+    if all(value is None for value in given.values()):
+        given |= SAMPLE_CONTENT
+    if given["key"] is None:
+        raise ValueError("a content key is required")
+    return contents.run_content(read_panel(spark, root), read_catalog(spark, root), given.pop("key"), **given)
+
+
 # --- every country at once --------------------------------------------------
 
 
@@ -223,8 +253,7 @@ def daily_country_totals(spark: SparkSession, root: str, target: str | None = No
     """Writes the daily country totals as a date-partitioned table and returns it read back."""
     target = target or work_folder(spark, "daily-country-totals")
     history.write_daily_country_totals(read_panel(spark, root), target)
-    stored = spark.read.parquet(target)
-    return stored.select("country_region", F.col("date").cast("date").alias("date"), "total_confirmed", "total_dead", "reports")
+    return spark.read.schema(incremental.DAILY_SCHEMA).parquet(target).select(*incremental.DAILY_SCHEMA.names)
 
 
 def daily_territory_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -232,6 +261,19 @@ def daily_territory_totals(spark: SparkSession, root: str) -> DataFrame:
     return history.daily_territory_totals(read_panel(spark, root))
 
 
+def daily_totals_versions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Writes the revision history of the daily country totals as a table and returns it read back."""
+    target = target or work_folder(spark, "daily-totals-versions")
+    versions = revisions.daily_totals_versions(read_case_reports(spark, root))
+    versions.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(versions.schema).parquet(target)
+
+
+def evolution_as_served(spark: SparkSession, root: str) -> DataFrame:
+    """The evolution figures each logged call was given, from the reports loaded by then."""
+    return revisions.evolution_as_served(read_case_reports(spark, root), read_requests(spark, root))
+
+
 def evolution_history(spark: SparkSession, root: str) -> DataFrame:
     """Evolution of every country on each of its report dates."""
     return reports.evolution_history(read_panel(spark, root))
@@ -272,6 +314,17 @@ def downward_corrections(spark: SparkSession, root: str) -> DataFrame:
     return history.downward_corrections(read_panel(spark, root))
 
 
+def forecast_location_cases(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Writes every location's expected cases for the four weeks after the last report date, and
+    returns the same forecast made four weeks earlier beside what was reported since."""
+    target = target or work_folder(spark, "location-forecast")
+    reports = read_case_reports(spark, root)
+    last_date = F.lit(reports.agg(F.max("date")).first()[0]).cast("date")
+    values = materialize(forecast.location_values(reports))
+    forecast.forecast_next_weeks(values, last_date).write.mode("errorifexists").parquet(target)
+    return forecast.held_back_forecast(values, last_date)
+
+
 def reporting_lag(spark: SparkSession, root: str) -> DataFrame:
     """Days each country's latest report trails the table-wide latest date."""
     return history.reporting_lag(read_panel(spark, root))
@@ -348,6 +401,11 @@ def request_dataset_keys(spark: SparkSession, root: str) -> DataFrame:
     return calls.request_dataset_keys(read_requests(spark, root), read_catalog(spark, root))
 
 
+def explain_missing_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Valid calls for a country that got no figures, with the reason and the country meant."""
+    return explain_missing(read_requests(spark, root), read_catalog(spark, root), read_panel(spark, root))
+
+
 def replay_request_cache(spark: SparkSession, root: str) -> DataFrame:
     """Once-a-day cache hits and misses over the call log."""
     return calls.replay_request_cache(read_requests(spark, root), read_catalog(spark, root))
@@ -402,8 +460,7 @@ def serve_countries_route(spark: SparkSession, root: str, target: str | None = N
     target = target or work_folder(spark, "countries-route")
     lists = batch.serve_countries_route(read_panel(spark, root), read_requests(spark, root))
     lists.write.mode("errorifexists").partitionBy("request_day").parquet(target)
-    stored = spark.read.parquet(target)
-    return stored.select(F.col("request_day").cast("date").alias("request_day"), "country_region")
+    return spark.read.schema("request_day date, country_region string").parquet(target).select("request_day", "country_region")
 
 
 def answer_logged_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -473,9 +530,29 @@ def publish_keep_last_good(spark: SparkSession, root: str) -> DataFrame:
     return refresh.publish_keep_last_good(read_refresh_runs(spark, root))
 
 
-def resume_interrupted_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Datasets whose refresh failed or stopped and still need a run."""
-    return refresh.resume_interrupted_refresh(read_refresh_runs(spark, root))
+def resume_interrupted_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Datasets whose refresh failed or stopped, each run again for its day and stored under `target`."""
+    runs, target = read_refresh_runs(spark, root), target or work_folder(spark, "publication")
+    rerun_interrupted(spark, read_panel(spark, root), runs, read_catalog(spark, root), target)
+    return refresh.resume_interrupted_refresh(runs)
+
+
+def outdated_datasets(spark: SparkSession, root: str, queue: str | None = None) -> DataFrame:
+    """Writes the datasets outdated by newer reports to a refresh queue and returns it read back."""
+    queue = queue or work_folder(spark, "refresh-queue")
+    outdated = refresh.outdated_datasets(read_refresh_runs(spark, root), read_case_reports(spark, root))
+    outdated.write.mode("errorifexists").parquet(queue)
+    return spark.read.schema(outdated.schema).parquet(queue)
+
+
+def rerun_due_datasets(spark: SparkSession, root: str, target: str | None = None, day: _dt.date | None = None) -> DataFrame:
+    """Runs every stale, failed or outdated dataset again for `day` (by default the last run date)
+    and returns the attempts. Results and the log of attempts are kept under `target`."""
+    runs, target = read_refresh_runs(spark, root), target or work_folder(spark, "publication")
+    day = day or runs.agg(F.max("run_date")).first()[0] or today_utc()
+    due = refresh.due_datasets(runs, read_case_reports(spark, root))
+    attempts = rerun_due(spark, read_panel(spark, root), due, read_catalog(spark, root), target, day)
+    return attempts.select("content_key", "country", "country_list", "start_date", "outcome", "row_count", "served_run_date")
 
 
 # --- building blocks, each shown on the stored tables ------------------------
@@ -683,6 +760,8 @@ JOBS = {
     "table_latest_snapshot_rows": table_latest_snapshot_rows,
     "daily_country_totals": daily_country_totals,
     "daily_territory_totals": daily_territory_totals,
+    "daily_totals_versions": daily_totals_versions,
+    "evolution_as_served": evolution_as_served,
     "evolution_history": evolution_history,
     "ranking_history": ranking_history,
     "month_end_totals": month_end_totals,
@@ -691,6 +770,9 @@ JOBS = {
     "downward_corrections": downward_corrections,
     "weekly_new_counts": weekly_new_counts,
     "territory_evolution": territory_evolution,
+    "run_content": run_content,
+    "forecast_location_cases": forecast_location_cases,
+    "explain_missing_answers": explain_missing_answers,
     "reporting_lag": reporting_lag,
     "missing_report_dates": missing_report_dates,
     "stopped_territories": stopped_territories,
@@ -720,6 +802,8 @@ JOBS = {
     "publish_daily_contents": publish_daily_contents,
     "publish_keep_last_good": publish_keep_last_good,
     "resume_interrupted_refresh": resume_interrupted_refresh,
+    "outdated_datasets": outdated_datasets,
+    "rerun_due_datasets": rerun_due_datasets,
     "incremental_refresh_daily_totals": incremental_refresh_daily_totals,
     "upsert_latest_summary": upsert_latest_summary,
     "project_derive": project_derive,
@@ -756,6 +840,10 @@ JOBS = {
 }
 
 
+#: Parameters that the command line can pass to a job.
+PARAMETERS = ("key", "country", "country_list", "start_date", "today", "baseline", "n")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run one cumulus job over the tables under a folder.")
     parser.add_argument("--list", action="store_true", help="list the jobs with what each does, and exit")
@@ -763,18 +851,31 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("root", nargs="?", help="folder holding <table>.parquet datasets")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--output", help="write the result as Parquet to this new folder instead of printing")
+    asked = parser.add_argument_group("parameters", "for the jobs that take them; --list names them")
+    asked.add_argument("--key", help="content to run")
+    asked.add_argument("--country", help="exact text of a country")
+    asked.add_argument("--country-list", nargs="*", metavar="COUNTRY", help="any number of countries")
+    asked.add_argument("--start-date", help="YYYY-MM-DD, optionally with a time")
+    asked.add_argument("--today", help="YYYY-MM-DD")
+    asked.add_argument("--baseline", choices=reports.BASELINES, help="where the comparison months are counted from")
+    asked.add_argument("--n", type=int, help="rows of a ranking")
     options = parser.parse_args(argv)
     if options.list:
         for name in sorted(JOBS):
             doc = (JOBS[name].__doc__ or "").strip().splitlines()
-            print(f"{name:42s} {doc[0] if doc else ''}")
+            taken = [p.replace("_", "-") for p in inspect.signature(JOBS[name]).parameters if p in PARAMETERS]
+            print(f"{name:42s} {doc[0] if doc else ''}{' [--' + ', --'.join(taken) + ']' if taken else ''}")
         return
     if not options.job or not options.root:
         parser.error("a job and a root folder are required")
+    given = {name: getattr(options, name) for name in PARAMETERS if getattr(options, name) is not None}
+    unknown = sorted(set(given) - set(inspect.signature(JOBS[options.job]).parameters))
+    if unknown:
+        parser.error(f"{options.job} does not take {', '.join(unknown)}")
     from cumulus.session import build_session
 
     spark = build_session()
-    result = JOBS[options.job](spark, options.root)
+    result = JOBS[options.job](spark, options.root, **given)
     if options.output:
         result.write.mode("errorifexists").parquet(options.output)
     else:

@@ -15,12 +15,13 @@ by their identity, with a NULL `run_date` that stands for every day.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import datetime as _dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.functions import date_text, months_before, percent_rate
+from cumulus.functions import date_text, months_before, parse_date_argument, percent_rate
 from cumulus.operators import (
     COUNTRY,
     DATE,
@@ -258,3 +259,43 @@ def answer_records(panel: DataFrame, datasets: DataFrame) -> DataFrame:
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
+
+
+def content_parameters(catalog: DataFrame, content_key: str, **given: object) -> tuple[str | None, dict[str, object]]:
+    """A content's title, and the given parameters that it takes, checked.
+
+    An unknown key raises KeyError; a missing parameter or a malformed start_date raises
+    ValueError. Parameters that the content does not take are left out.
+    """
+    entry = catalog.where(F.col("content_key") == content_key).select("title", "parameters").first()
+    if entry is None:
+        raise KeyError(f"unknown content {content_key!r}")
+    taken = {name: given.get(name) for name in entry["parameters"] or []}
+    missing = sorted(name for name, value in taken.items() if value is None)
+    if missing:
+        raise ValueError(f"{content_key} needs {', '.join(missing)}")
+    if "start_date" in taken:
+        taken["start_date"] = parse_date_argument(taken["start_date"])
+    return entry["title"], taken
+
+
+def run_content(
+    panel: DataFrame,
+    catalog: DataFrame,
+    content_key: str,
+    country: str | None = None,
+    country_list: Sequence[str] | None = None,
+    start_date: str | _dt.date | None = None,
+    today: str | _dt.date | None = None,
+) -> DataFrame:
+    """The rows of one content for the caller's parameters, straight from the panel.
+
+    Parameters are checked against the catalog before anything runs. `today` matters
+    only to the list of this year's countries, and is the current UTC date by default.
+    """
+    _, taken = content_parameters(catalog, content_key, country=country, country_list=country_list, start_date=start_date)
+    if content_key not in CONTENTS:
+        raise KeyError(f"unknown content {content_key!r}")
+    if content_key == "countries":
+        taken["today"] = today
+    return getattr(reports, content_key)(panel, **taken)

@@ -135,6 +135,11 @@ def late_reports(reports: DataFrame) -> DataFrame:
     )
 
 
+def name_form(name: Column) -> Column:
+    """A name without surrounding white space (Unicode-aware), in lower case."""
+    return F.lower(F.regexp_replace(name, r"(?U)^\s+|\s+$", ""))
+
+
 def country_name_variants(reports: DataFrame) -> DataFrame:
     """Country texts that differ only in case or surrounding white space.
 
@@ -143,8 +148,7 @@ def country_name_variants(reports: DataFrame) -> DataFrame:
     of the country list.
     """
     texts = reports.where(F.col(COUNTRY).isNotNull()).groupBy(COUNTRY).agg(F.count(F.lit(1)).alias("rows"))
-    trimmed = F.regexp_replace(F.col(COUNTRY), r"(?U)^\s+|\s+$", "")
-    normal = texts.withColumn("normal_form", F.lower(trimmed))
+    normal = texts.withColumn("normal_form", name_form(F.col(COUNTRY)))
     by_form = Window.partitionBy("normal_form")
     ranked = normal.withColumn("_texts", F.count(F.lit(1)).over(by_form)).withColumn(
         "canonical",

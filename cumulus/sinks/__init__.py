@@ -6,9 +6,11 @@ from cumulus.sinks.publish import (
     load_content,
     publish_daily,
     publish_datasets,
+    read_attempts,
     read_dataset,
     read_manifest,
     requested_datasets,
+    rerun_due,
     rerun_interrupted,
     served_entries,
 )
@@ -19,10 +21,12 @@ __all__ = [
     "load_content",
     "publish_daily",
     "publish_datasets",
+    "read_attempts",
     "read_dataset",
     "read_json_records",
     "read_manifest",
     "requested_datasets",
+    "rerun_due",
     "rerun_interrupted",
     "served_entries",
 ]

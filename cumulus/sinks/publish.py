@@ -3,11 +3,14 @@
 Layout under a publication root (every write goes to a folder that did not
 exist before, so a failed write never damages what is already served)::
 
-    <root>/data/content_key=<k>/version=<v>/run_date=<day>/dataset_key=<id>/part-*.parquet
-    <root>/manifest/version=<v>/part-*.parquet
+    <root>/data/content_key=<k>/version=<v>/part-*.parquet
+    <root>/manifest/version=<v>/run_date=<day>/part-*.parquet
+    <root>/attempts/version=<v>/part-*.parquet
 
-(Contents that do not depend on the day are stored once per version with an
-empty run date, and serve every day of that version.)
+All datasets of a content share its files, sorted by dataset, so the number of files
+follows the data's size and reading one dataset skips the others by the files'
+statistics. (Contents that do not depend on the day are stored once per version with a
+NULL run date, and serve every day of that version.)
 
 A manifest entry is written only after the data it points to has been written
 and read back, so a dataset is either fully published or not at all. Serving
@@ -25,16 +28,17 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cumulus.operators import compact_panel
-from cumulus.plans.contents import content_rows
-from cumulus.plans.refresh import interrupted_datasets
+from cumulus.plans.contents import content_parameters, content_rows
+from cumulus.plans.refresh import IDENTITY, interrupted_datasets, runnable_datasets
 from cumulus.session import materialize
-from cumulus.functions import parse_date_argument, today_utc
+from cumulus.functions import today_utc
 from cumulus.plans.requests import STATUS_OK, checked_requests, dataset_parameters, identity_key
 
 log = logging.getLogger(__name__)
@@ -67,13 +71,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def read_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Every manifest entry ever written under `root` (empty when nothing is published)."""
-    path = f"{root}/manifest"
+def _read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if not _exists(spark, path):
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
-    entries = spark.read.schema(MANIFEST_SCHEMA).parquet(path)
-    return entries.select(*[f.name for f in MANIFEST_SCHEMA.fields])
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def read_manifest(spark: SparkSession, root: str, days: Sequence[_dt.date] | None = None) -> DataFrame:
+    """The manifest entries written under `root` (empty when nothing is published).
+
+    Entries lie in folders by run date; with `days`, only those folders are read.
+    """
+    entries = _read_log(spark, f"{root}/manifest", MANIFEST_SCHEMA)
+    return entries if days is None else entries.where(F.col("run_date").isin(list(days)))
 
 
 def served_entries(spark: SparkSession, root: str, today: _dt.date | None = None) -> DataFrame:
@@ -88,11 +98,8 @@ def served_entries(spark: SparkSession, root: str, today: _dt.date | None = None
 
 
 def read_dataset(spark: SparkSession, root: str, entry: dict) -> DataFrame:
-    """The stored rows of one manifest entry."""
-    path = f"{root}/data/content_key={entry['content_key']}/version={entry['version']}"
-    rows = spark.read.parquet(path) if _exists(spark, path) else None
-    if rows is None or "dataset_key" not in rows.columns:
-        raise FileNotFoundError(path)
+    """The stored rows of one manifest entry; no rows if its result was empty."""
+    rows = spark.read.parquet(f"{root}/data/content_key={entry['content_key']}/version={entry['version']}")
     day = F.col("run_date").isNull() | (F.col("run_date") == F.lit(entry["run_date"]))
     return rows.where((F.col("dataset_key") == entry["dataset_key"]) & day).drop("dataset_key", "run_date")
 
@@ -140,11 +147,13 @@ def publish_datasets(
     # Every content depends on the panel only through its per-(country,
     # territory, date) sums: reduce once, and let all contents read that.
     panel = compact_panel(panel)
-    if republish:
-        todo = datasets.persist()
-    else:
-        stored = read_manifest(spark, root).select("dataset_key", "run_date")
-        todo = datasets.join(stored, ["dataset_key", "run_date"], "left_anti").persist()
+    datasets = materialize(datasets.dropDuplicates(["dataset_key", "run_date"]))
+    days = [row["run_date"] for row in datasets.select("run_date").distinct().collect()]
+    todo = datasets
+    if not republish:
+        stored = read_manifest(spark, root, days).select("dataset_key", "run_date")
+        todo = datasets.join(stored, ["dataset_key", "run_date"], "left_anti")
+    todo = todo.persist()
     try:
         pending = sorted(r["content_key"] for r in todo.select("content_key").distinct().collect())
         if pending:
@@ -165,7 +174,7 @@ def publish_datasets(
                 log.exception("refresh of %s failed; previous versions stay served", content_key)
     finally:
         todo.unpersist()
-    entries = read_manifest(spark, root)
+    entries = read_manifest(spark, root, days)
     newest = Window.partitionBy("dataset_key", "run_date").orderBy(F.desc("version"))
     entries = entries.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
     return entries.join(datasets.select("dataset_key", "run_date"), ["dataset_key", "run_date"], "left_semi")
@@ -175,12 +184,8 @@ def _publish_content(spark: SparkSession, panel: DataFrame, content_key: str, da
     version = _new_version()
     data_path = f"{root}/data/content_key={content_key}/version={version}"
     rows = content_rows(panel, content_key, datasets)
-    (
-        rows.repartition("run_date", "dataset_key")
-        .write.mode("errorifexists")
-        .partitionBy("run_date", "dataset_key")
-        .parquet(data_path)
-    )
+    clustered = rows.repartitionByRange("dataset_key", "run_date").sortWithinPartitions("dataset_key", "run_date")
+    clustered.write.mode("errorifexists").parquet(data_path)
     written = spark.read.schema(rows.schema).parquet(data_path)
     counts = written.groupBy("dataset_key", "run_date").agg(F.count(F.lit(1)).alias("row_count")).alias("c")
     wanted = datasets.alias("d")
@@ -197,7 +202,8 @@ def _publish_content(spark: SparkSession, panel: DataFrame, content_key: str, da
         F.coalesce(F.col("c.row_count"), F.lit(0)).cast("bigint").alias("row_count"),
         F.current_timestamp().alias("published_at"),
     )
-    entries.coalesce(1).write.mode("errorifexists").parquet(f"{root}/manifest/version={version}")
+    path = f"{root}/manifest/version={version}"
+    entries.repartition("run_date").write.mode("errorifexists").partitionBy("run_date").parquet(path)
 
 
 def publish_daily(
@@ -226,6 +232,55 @@ def rerun_interrupted(
     return publish_datasets(spark, panel, interrupted_datasets(runs, catalog), root)
 
 
+ATTEMPTS_SCHEMA = T.StructType(
+    [
+        T.StructField("content_key", T.StringType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("country_list", T.ArrayType(T.StringType())),
+        T.StructField("start_date", T.StringType()),
+        T.StructField("run_date", T.DateType()),
+        T.StructField("outcome", T.StringType()),
+        T.StructField("row_count", T.LongType()),
+        T.StructField("served_run_date", T.DateType()),
+        T.StructField("attempted_at", T.TimestampType()),
+        T.StructField("version", T.StringType()),
+    ]
+)
+
+
+def read_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """Every attempt of :func:`rerun_due` under `root`, with its outcome."""
+    return _read_log(spark, f"{root}/attempts", ATTEMPTS_SCHEMA)
+
+
+def rerun_due(spark: SparkSession, panel: DataFrame, due: DataFrame, catalog: DataFrame, root: str, day: _dt.date) -> DataFrame:
+    """Run every due dataset for `day` and record how it went.
+
+    `due` comes from :func:`cumulus.plans.refresh.due_datasets` or from a queue written
+    from it. A dataset whose key or parameters are not valid fails, as does one whose
+    content cannot be computed; both keep serving what they served. Results already
+    stored for `day` are not computed again, so a run after a stop does only what is
+    left. Returns the attempts: the parameters as logged, `outcome`, `row_count` (NULL if
+    failed) and the `served_run_date` from now on.
+    """
+    due = materialize(due)
+    runnable = runnable_datasets(due.select("dataset", *IDENTITY), catalog).withColumn("run_date", F.lit(day))
+    entries = publish_datasets(spark, panel, runnable.drop("dataset"), root, on_error="keep")
+    stored = runnable.select("dataset", "dataset_key").join(entries.select("dataset_key", "row_count"), "dataset_key")
+    succeeded = F.col("row_count").isNotNull()
+    attempts = due.join(stored.drop("dataset_key"), "dataset", "left").select(
+        *IDENTITY,
+        F.lit(day).alias("run_date"),
+        F.when(succeeded, "succeeded").otherwise("failed").alias("outcome"),
+        "row_count",
+        F.when(succeeded, F.lit(day)).otherwise(F.col("served_run_date")).alias("served_run_date"),
+        F.current_timestamp().alias("attempted_at"),
+    )
+    version = _new_version()
+    attempts.write.mode("errorifexists").parquet(f"{root}/attempts/version={version}")
+    return read_attempts(spark, root).where(F.col("version") == version)
+
+
 # Row order of the contents that define one (column, descending); stored
 # datasets carry no order. Descending keys put NULLs last, ascending first.
 CONTENT_ORDER = {
@@ -257,19 +312,11 @@ def load_content(
     With ``on_error="keep"`` a failed refresh returns the last stored version
     (the next call retries); by default the failure is raised.
     """
-    entry = catalog.where(F.col("content_key") == content_key).select("title", "parameters").first()
-    if entry is None:
-        raise KeyError(f"unknown content {content_key!r}")
-    takes = set(entry["parameters"] or [])
-    given = {"country": country, "country_list": country_list, "start_date": start_date}
-    missing = sorted(name for name in takes if given[name] is None)
-    if missing:
-        raise ValueError(f"{content_key} needs {', '.join(missing)}")
-    day = today or today_utc()
-    items = sorted({c for c in country_list if c is not None}) if "country_list" in takes else None
-    as_of = parse_date_argument(start_date) if "start_date" in takes else None
+    title, given = content_parameters(catalog, content_key, country=country, country_list=country_list, start_date=start_date)
+    items = given.get("country_list")
+    items = None if items is None else sorted({c for c in items if c is not None})
     schema = "content_key string, title string, country string, country_list array<string>, start_date date, run_date date"
-    row = (content_key, entry["title"], country if "country" in takes else None, items, as_of, day)
+    row = (content_key, title, given.get("country"), items, given.get("start_date"), today or today_utc())
     wanted = spark.createDataFrame([row], schema)
     wanted = wanted.withColumn(
         "dataset_key", identity_key(F.col("content_key"), F.col("country"), F.col("country_list"), F.col("start_date"))

@@ -16,6 +16,11 @@ WRITING = {
     "export_json",
     "publish_daily_contents",
     "publish_daily",
+    "forecast_location_cases",
+    "resume_interrupted_refresh",
+    "outdated_datasets",
+    "rerun_due_datasets",
+    "daily_totals_versions",
     "incremental_refresh_daily_totals",
     "upsert_latest_summary",
 }
