@@ -89,60 +89,84 @@ def _chance(z: np.ndarray) -> np.ndarray:
     return np.exp(-_softplus(-z))
 
 
-def _instances(batch_text: pa.Array, splitter: Splitter):
-    """The distinct (sentence, feature) pairs, each sentence's row, and in how many rows a feature is."""
-    _, words, features, firsts = _sentences(batch_text, splitter)
+@dataclass
+class _Part:
+    """Labelled documents: the distinct (sentence, feature) pairs, each sentence's document and the labels."""
+
+    sentence: np.ndarray
+    feature: np.ndarray
+    document: np.ndarray
+    toxic: np.ndarray
+
+    def keep(self, place: np.ndarray) -> None:
+        """Number the features anew by ``place``; those at -1 go."""
+        feature = place[self.feature]
+        self.sentence, self.feature = self.sentence[feature >= 0], feature[feature >= 0]
+
+
+def _part(batch: pa.RecordBatch, splitter: Splitter) -> tuple[_Part, np.ndarray]:
+    """The part for a batch of (text, label), and in how many documents each feature is."""
+    _, words, features, firsts = _sentences(batch.column(0), splitter)
     size = NO_FEATURE + 1
     sentence = np.repeat(np.arange(len(firsts)), np.diff(np.append(firsts, len(features))))
-    pairs = np.unique(np.repeat(sentence, features.shape[1]) * size + features.ravel())
+    pairs = np.unique((sentence[:, None] * size + features).ravel())
     sentence, feature = (pairs // size).astype(np.int32), (pairs % size).astype(np.int32)
-    rows = words.rows[firsts]
-    in_rows = np.bincount(np.unique(rows[sentence] * size + feature) % size, minlength=size)
-    return sentence, feature, rows, in_rows
+    document = words.rows[firsts].astype(np.int32)
+    in_documents = np.bincount(np.unique(document[sentence].astype(np.int64) * size + feature) % size, minlength=size)
+    return _Part(sentence, feature, document, batch.column(1).to_numpy(zero_copy_only=False) == 1), in_documents
+
+
+def _gradient(part: _Part, weights: np.ndarray, label_noise: float) -> np.ndarray:
+    """The slope of the noisy-or log loss, summed over a part's documents; the last is the bias's."""
+    z = np.bincount(part.sentence, weights[part.feature], len(part.document)) + weights[-1]
+    clean = np.exp(-np.bincount(part.document, _softplus(z), len(part.toxic)))
+    seen = label_noise + (1 - 2 * label_noise) * (1 - clean)
+    slope = np.where(part.toxic, -1 / seen, 1 / (1 - seen)) * (1 - 2 * label_noise) * clean
+    by_sentence = slope[part.document] * _chance(z)
+    gradient = np.bincount(part.feature, by_sentence[part.sentence], len(weights))
+    gradient[-1] = by_sentence.sum()
+    return gradient
 
 
-def _train(sentence, feature, doc_of_sentence, labels, label_noise, penalty, steps):
+def _train(parts: list[_Part], n_features: int, label_noise: float, penalty: float, steps: int) -> np.ndarray:
     """Adam on the noisy-or log loss; absolute weights are penalised, so most end at exactly 0."""
-    n_docs, n_sentences = len(labels), len(doc_of_sentence)
-    known, index = np.unique(feature, return_inverse=True)
-    w = np.append(np.zeros(len(known)), -6.0)
+    n_documents = sum(len(part.toxic) for part in parts)
+    w = np.append(np.zeros(n_features), -6.0)
     m, v = np.zeros_like(w), np.zeros_like(w)
-    positive = labels == 1
     for step in range(1, steps + 1):
-        z = np.bincount(sentence, w[index], n_sentences) + w[-1]
-        clean = np.exp(-np.bincount(doc_of_sentence, _softplus(z), n_docs))
-        seen = label_noise + (1 - 2 * label_noise) * (1 - clean)
-        slope = np.where(positive, -1 / seen, 1 / (1 - seen)) * (1 - 2 * label_noise) * clean / n_docs
-        by_sentence = slope[doc_of_sentence] * _chance(z)
-        gradient = np.append(np.bincount(index, by_sentence[sentence], len(known)), by_sentence.sum())
+        gradient = sum(_gradient(part, w, label_noise) for part in parts) / n_documents
         m = 0.9 * m + 0.1 * gradient
         v = 0.99 * v + 0.01 * gradient**2
         scale = 0.1 / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
         w -= scale * m / (1 - 0.9**step)
         w[:-1] = np.sign(w[:-1]) * np.maximum(np.abs(w[:-1]) - scale[:-1] * penalty, 0)
-    weights = np.zeros(NO_FEATURE + 1, np.float32)
-    weights[known] = w[:-1]
-    return weights, float(w[-1])
+    return w
 
 
 def _fit(batches: Iterator[pa.RecordBatch], min_documents: int, label_noise: float, penalty: float, steps: int):
-    """Weights and bias from batches of (text, label)."""
-    splitter, parts, labels, n_sentences, n_docs = Splitter(SEPARATORS), [], [], 0, 0
+    """Weights and bias from batches of (text, label).
+
+    Texts are read in small pieces, of which only feature numbers stay, and the loss's
+    slope is summed piece by piece.
+    """
+    splitter, parts = Splitter(SEPARATORS), []
     in_documents = np.zeros(NO_FEATURE + 1, np.int64)
-    for batch in pieces(batches, "text"):
-        sentence, feature, rows, in_rows = _instances(batch.column(0), splitter)
-        parts.append((sentence + n_sentences, feature, rows + n_docs))
-        labels.append(batch.column(1).to_numpy(zero_copy_only=False))
-        in_documents += in_rows
-        n_sentences, n_docs = n_sentences + len(rows), n_docs + batch.num_rows
-    if not n_sentences:
+    for batch in pieces(batches, "text", 1 << 19):
+        part, counts = _part(batch, splitter)
+        parts.append(part)
+        in_documents += counts
+    if not any(len(part.document) for part in parts):
         return None
-    common = in_documents >= min_documents
-    common[NO_FEATURE] = False
-    used = [(s[common[f]], f[common[f]]) for s, f, _ in parts]
-    sentence, feature = (np.concatenate(x) for x in zip(*used))
-    docs = np.concatenate([d for _, _, d in parts])
-    return _train(sentence, feature, docs, np.concatenate(labels), label_noise, penalty, steps)
+    in_documents[NO_FEATURE] = 0
+    common = np.flatnonzero(in_documents >= min_documents)
+    place = np.full(NO_FEATURE + 1, -1, np.int32)
+    place[common] = np.arange(len(common))
+    for part in parts:
+        part.keep(place)
+    w = _train(parts, len(common), label_noise, penalty, steps)
+    weights = np.zeros(NO_FEATURE + 1, np.float32)
+    weights[common] = w[:-1]
+    return weights, float(w[-1])
 
 
 def fit_toxicity(labelled: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic",
@@ -167,9 +191,12 @@ def fit_toxicity(labelled: DataFrame, id: str = "doc_id", text: str = "text", la
     return ToxicityModel(np.frombuffer(found.weights, np.float32), found.bias)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", offending_from: float = 0.5) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", evidence_from: float = 0.2,
+                   offending_from: float = 0.5) -> DataFrame:
     """Every row with ``toxicity`` (0 to 1) and its ``offending`` sentences.
 
+    A sentence below ``evidence_from`` counts as clean. Otherwise the small doubt about
+    every harmless sentence would add up, and any text would be toxic if long enough.
     ``offending`` lists the sentences that score ``offending_from`` or more,
     in order, with their text and score.
     """
@@ -180,8 +207,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", of
         data, words, features, firsts = _sentences(batch.column(text), Splitter(SEPARATORS))
         z = _totals(weights[features].sum(axis=1, dtype=np.float64), firsts) + bias
         rows = words.rows[firsts]
-        score = 1 - np.exp(-np.bincount(rows, _softplus(z), batch.num_rows))
         chance = _chance(z)
+        score = 1 - np.exp(-np.bincount(rows, np.where(chance >= evidence_from, _softplus(z), 0), batch.num_rows))
         located: list[list] = [[] for _ in range(batch.num_rows)]
         lasts = np.append(firsts[1:], len(features)) - 1
         for k in np.flatnonzero(chance >= offending_from):
