@@ -5,7 +5,8 @@ document is a query: passages overlap by half and are twice as long as the
 longest item, so each copy of an item lies whole in one of them. All items above
 a score threshold are retrieved with block-max WAND and then verified by the
 share of five-word runs of their question and of their answer in the passage; an
-item without a separate answer is verified as a whole.
+item without a separate answer is verified as a whole. An item of one or two words
+could stand in any text, so it only counts as found in a document that says nothing else.
 Before that, all passages of a batch are bounded together: an item's light terms
 alone stay below the threshold, so a passage without enough of its heavy terms
 needs no search.
@@ -32,6 +33,8 @@ from cumulus.llm.tokens import Splitter, pieces, shingles, utf8, Words
 
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 GRAM = 5
+#: Shorter items must be a document's whole text.
+LEAST_WORDS = 3
 BLOCK = 8
 MAX_ITEMS = 50_000
 LEAK = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
@@ -183,6 +186,8 @@ class ItemIndex:
         for p in self._hopeful(term, a, b):
             for item, score in self.search(np.unique(term[a[p]:b[p]]).tolist(), self.min_score):
                 size, question, answer = self.grams[item]
+                if size < LEAST_WORDS and size != bounds[row[p] + 1] - bounds[row[p]]:
+                    continue
                 passage = _grams(words.hashes[first[p]:last[p]], size)
                 shares = [float(np.isin(part, passage).mean()) if len(part) else None for part in (question, answer)]
                 key = (int(row[p]), item)

@@ -39,6 +39,8 @@ from cumulus.session import materialize
 
 LOAD_BITS = 18
 BROADCAST_PAIRS = 1_000_000
+#: Texts that are compared with one other in a task.
+MEMBERS = 256
 #: 64-bit words of shingle parities; they tell sets of up to about 9,000 shingles apart.
 PARITY_WORDS = 32
 PARITIES = [f"p{k}" for k in range(PARITY_WORDS)]
@@ -113,29 +115,48 @@ def _may_link(percent: int) -> Column:
     return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & ((100 + percent) * differing <= (100 - percent) * (a + b))
 
 
+def _common(x: np.ndarray, y: np.ndarray) -> int:
+    """How many values two ascending arrays without repeats share."""
+    both = np.concatenate((x, y))
+    both.sort(kind="stable")
+    return int(np.count_nonzero(both[1:] == both[:-1]))
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets reach the threshold, compared exactly.
 
-    The pairs are broadcast to the texts while there are at most
-    BROADCAST_PAIRS, and shuffled with them beyond that. Each b's set then
-    travels once, to its a's.
+    The pairs are broadcast to the texts while there are at most BROADCAST_PAIRS, and
+    shuffled with them beyond that. Texts travel rather than their sets, which take
+    several times the space. Each b goes to its a; an a with many of them is sent to
+    several tasks, so that each has MEMBERS or so to compare.
     """
     pairs = materialize(pairs.distinct())
     near = F.broadcast if pairs.count() <= BROADCAST_PAIRS else (lambda frame: frame)
-
-    def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shares = pairs.groupBy("a").agg(F.ceil(F.count("*") / MEMBERS).alias("shares"))
+    dealt = pairs.join(near(shares), "a").select("a", F.pmod(F.xxhash64("b"), "shares").alias("share"), "b")
+    wanted = dealt.select(F.col("a").alias("id"), "a", "share", F.lit(0).alias("member")).distinct().unionByName(
+        dealt.select(F.col("b").alias("id"), "a", "share", F.lit(1).alias("member")))
+    rows = texts.join(near(wanted), "id").repartition("a", "share").sortWithinPartitions("a", "share", "member")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Every group is one text, or those of all rows with its id, followed by its members.
+        leaders, open_group = [], False
         for batch in pieces(batches, "text", SLICE_BYTES):
-            sets, firsts = _shingle_sets(batch.column("text"), size)
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), lists(sets, firsts)], ["a", "b", "shingles"])
-
-    kind = "a long, b long, shingles array<long>"
-    firsts = texts.join(near(pairs.select(F.col("a").alias("id")).distinct()), "id", "left_semi")
-    left = firsts.select(F.col("id").alias("a"), F.col("id").alias("b"), "text").mapInArrow(with_sets, kind)
-    right = texts.join(near(pairs.select("a", F.col("b").alias("id"))), "id")
-    right = right.select("a", F.col("id").alias("b"), "text").mapInArrow(with_sets, kind)
-    both = left.select("a", F.col("shingles").alias("x")).join(right.withColumnRenamed("shingles", "y"), "a")
-    common = F.size(F.array_intersect("x", "y"))
-    return both.where((100 + percent) * common >= percent * (F.size("x") + F.size("y"))).select("a", "b")
+            sets, firsts = _shingle_sets(batch.column(3), size)
+            found = []
+            for row, (a, b, member) in enumerate(zip(*(batch.column(k).to_pylist() for k in range(3)))):
+                own = sets[firsts[row]:firsts[row + 1]]
+                if not member:
+                    leaders = [*leaders, own.copy()] if open_group else [own.copy()]
+                    open_group = True
+                    continue
+                open_group = False
+                if any((100 + percent) * _common(x, own) >= percent * (len(x) + len(own)) for x in leaders):
+                    found.append((a, b))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found)], ["a", "b"])
+
+    return rows.select("a", F.col("id").alias("b"), "member", "text").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle_words: int = 5,

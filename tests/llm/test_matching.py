@@ -116,6 +116,12 @@ def test_planted_items_are_found_and_others_are_not(spark):
     assert find_leaks(spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_items_of_one_or_two_words_must_be_the_whole_text(spark):
+    items = spark.createDataFrame([(1, "The"), (2, "old mill")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "The cat sat by the old mill."), (2, "the"), (3, " Old mill!\n"), (4, "The old mill")], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(2, 1), (3, 2)}
+
+
 def test_separate_answers_must_occur_too(spark):
     question, answer = "what did the old miller hide under the third stone step", "a rusty key wrapped in blue cloth"
     items = spark.createDataFrame([(1, question, answer)], "item_id long, text string, answer string")
