@@ -15,6 +15,7 @@ from cumulus.operators.snapshots import (
     rows_on_country_latest,
     rows_on_table_latest,
     table_latest_date,
+    territories_up_to_date,
 )
 
 __all__ = [
@@ -32,4 +33,5 @@ __all__ = [
     "rows_on_country_latest",
     "rows_on_table_latest",
     "table_latest_date",
+    "territories_up_to_date",
 ]

@@ -75,22 +75,31 @@ def latest_dates(panel_or_daily: DataFrame, name: str = "latest_date") -> DataFr
     )
 
 
-def latest_totals(daily: DataFrame) -> DataFrame:
-    """Per country: its latest report date `date` and the totals on it.
+def latest_totals(daily: DataFrame, by: Sequence[str] = (COUNTRY,)) -> DataFrame:
+    """Per country (or other keys): its latest report date `date` and the totals on it.
 
     The latest day is picked with a maximum over (date, totals) structs, an
     aggregate that is combined map-side, so no country's history is ever
     gathered in one place.
     """
     best = F.max(F.struct(DATE, "total_confirmed", "total_dead")).alias("_best")
-    return daily.groupBy(COUNTRY).agg(best).select(
-        COUNTRY,
+    return daily.groupBy(*by).agg(best).select(
+        *by,
         F.col("_best.date").alias(DATE),
         F.col("_best.total_confirmed").alias("total_confirmed"),
         F.col("_best.total_dead").alias("total_dead"),
     )
 
 
+def territories_up_to_date(latest: DataFrame, on: str = DATE) -> DataFrame:
+    """The territories whose own latest date (`on`) is also their country's.
+
+    `latest` has one row per territory, so the window by country holds no history.
+    """
+    newest = F.max(on).over(Window.partitionBy(COUNTRY))
+    return latest.withColumn("_newest", newest).where(F.col(on) == F.col("_newest")).drop("_newest")
+
+
 def rows_on_country_latest(rows: DataFrame) -> DataFrame:
     """Every row that lies on its own country's latest report date, repeats kept."""
     from cumulus.operators.joins import join_reduced
@@ -114,20 +123,19 @@ def rows_on_table_latest(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(DATE) == table_latest_date(rows))
 
 
-def period_snapshots(daily: DataFrame) -> DataFrame:
-    """Per country, totals on its latest date and on the dates one and two months before.
+def period_snapshots(daily: DataFrame, by: Sequence[str] = (COUNTRY,)) -> DataFrame:
+    """Per country (or other keys), totals on its latest date and on the dates one and two months before.
 
-    `daily` is the output of :func:`daily_totals` by country. The two earlier
+    `daily` is the output of :func:`daily_totals` by the same keys. The two earlier
     dates are taken in one step each from the latest date and clamped to the
     month's end. Returns `latest`, `m1`, `m2` dates, totals `c0, d0, c1, d1,
     c2, d2` (NULL where the date has no rows) and presence flags `has_m1`,
     `has_m2` (a date whose rows hold only NULL measures is present).
 
-    One shuffle by country over the daily totals; the conditional aggregation
+    One shuffle by the keys over the daily totals; the conditional aggregation
     that follows reuses that partitioning.
     """
-    by_country = Window.partitionBy(COUNTRY)
-    anchored = daily.withColumn("latest", F.max(DATE).over(by_country))
+    anchored = daily.withColumn("latest", F.max(DATE).over(Window.partitionBy(*by)))
     anchored = anchored.withColumn("m1", months_before(F.col("latest"), 1)).withColumn(
         "m2", months_before(F.col("latest"), 2)
     )
@@ -135,7 +143,7 @@ def period_snapshots(daily: DataFrame) -> DataFrame:
     def on(anchor: str, measure: str) -> Column:
         return F.max(F.when(F.col(DATE) == F.col(anchor), F.col(measure)))
 
-    return anchored.groupBy(COUNTRY, "latest", "m1", "m2").agg(
+    return anchored.groupBy(*by, "latest", "m1", "m2").agg(
         on("latest", "total_confirmed").alias("c0"),
         on("latest", "total_dead").alias("d0"),
         on("m1", "total_confirmed").alias("c1"),

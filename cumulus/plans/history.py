@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.functions import months_before, percent_rate
-from cumulus.operators import COUNTRY, DATE, TERRITORY, daily_totals, evolution_figures
+from cumulus.operators import COUNTRY, DATE, TERRITORY, daily_totals, evolution_figures, period_snapshots, territories_up_to_date
 
 
 def daily_country_totals(panel: DataFrame) -> DataFrame:
@@ -218,25 +218,7 @@ def territory_evolution(panel: DataFrame) -> DataFrame:
     figures as the country evolution. A territory appears only when it has
     rows on all three dates, so one that stopped reporting is absent.
     """
-    by_territory = daily_totals(panel, by=(COUNTRY, TERRITORY))
-    anchored = by_territory.withColumn("latest", F.max(DATE).over(Window.partitionBy(COUNTRY)))
-    anchored = anchored.withColumn("m1", months_before(F.col("latest"), 1)).withColumn(
-        "m2", months_before(F.col("latest"), 2)
-    )
-
-    def on(anchor: str, measure: str):
-        return F.max(F.when(F.col(DATE) == F.col(anchor), F.col(measure)))
-
-    grouped = anchored.groupBy(COUNTRY, TERRITORY, "latest", "m1", "m2").agg(
-        on("latest", "total_confirmed").alias("c0"),
-        on("latest", "total_dead").alias("d0"),
-        on("m1", "total_confirmed").alias("c1"),
-        on("m1", "total_dead").alias("d1"),
-        on("m2", "total_confirmed").alias("c2"),
-        on("m2", "total_dead").alias("d2"),
-        F.bool_or(F.col(DATE) == F.col("latest")).alias("has0"),
-        F.bool_or(F.col(DATE) == F.col("m1")).alias("has1"),
-        F.bool_or(F.col(DATE) == F.col("m2")).alias("has2"),
-    )
-    present = grouped.where(F.col("has0") & F.col("has1") & F.col("has2"))
+    territory = (COUNTRY, TERRITORY)
+    periods = territories_up_to_date(period_snapshots(daily_totals(panel, by=territory), by=territory), on="latest")
+    present = periods.where(F.col("has_m1") & F.col("has_m2"))
     return evolution_figures(present.withColumnRenamed(TERRITORY, "territory"), "latest", keys=(COUNTRY, "territory"))

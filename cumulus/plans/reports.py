@@ -33,6 +33,7 @@ from cumulus.operators import (
     latest_totals,
     period_snapshots,
     table_latest_date,
+    territories_up_to_date,
 )
 
 BASELINES = ("latest", "as_of")
@@ -146,10 +147,9 @@ def territory_totals_all_countries(panel: DataFrame) -> DataFrame:
     Territories that stopped reporting before that date are absent; a NULL
     territory is its own row.
     """
-    by_territory = daily_totals(panel, by=(COUNTRY, TERRITORY))
-    country_latest = F.max(DATE).over(Window.partitionBy(COUNTRY))
-    on_latest = by_territory.withColumn("_latest", country_latest).where(F.col(DATE) == F.col("_latest"))
-    return on_latest.select(
+    territory = (COUNTRY, TERRITORY)
+    latest = latest_totals(daily_totals(panel, by=territory), by=territory)
+    return territories_up_to_date(latest).select(
         COUNTRY,
         F.col(TERRITORY).alias("territory"),
         date_text(F.col(DATE)).alias("latest"),
@@ -371,10 +371,9 @@ def country_closest_date_total_by_territory(panel: DataFrame, country: str, star
     """
     day = parse_date_argument(start_date)
     before = _of_country(panel, country).where(F.col(DATE) <= F.lit(day))
-    by_territory = daily_totals(before, by=(COUNTRY, TERRITORY))
-    as_of = F.max(DATE).over(Window.partitionBy(COUNTRY))
-    on_as_of = by_territory.withColumn("_as_of", as_of).where(F.col(DATE) == F.col("_as_of"))
-    return on_as_of.select(
+    territory = (COUNTRY, TERRITORY)
+    latest = latest_totals(daily_totals(before, by=territory), by=territory)
+    return territories_up_to_date(latest).select(
         date_text(F.col(DATE)).alias("latest_date"),
         F.col(TERRITORY).alias("territory"),
         "total_confirmed",

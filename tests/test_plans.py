@@ -1,6 +1,8 @@
 """Physical plans: filters reach the scan, columns are pruned, no Python in batch
 reports, and no plan pairs every row with every other."""
 
+import re
+
 import pytest
 
 from panel_support import data_root
@@ -59,3 +61,13 @@ def test_flagship_scans_once_and_shuffles_twice(spark, folder):
 def test_as_of_date_bound_is_pushed(spark, folder):
     text = plan_text(JOBS["country_closest_date"](spark, folder))
     assert "LessThanOrEqual(d" in text
+
+
+@pytest.mark.parametrize("name", ["territory_totals_all_countries", "territory_evolution", "country_closest_date_total_by_territory"])
+def test_no_task_gets_all_days_of_a_countrys_territories(spark, folder, name):
+    """Windows by country alone only follow an aggregate to one row per territory."""
+    plan = JOBS[name](spark, folder)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    by_country = [k for k, line in enumerate(plan) if "Window [" in line and re.search(r", \[country_region#\d+\]$", line)]
+    assert len(by_country) == 1
+    grouped_by = next(line for line in plan[by_country[0]:] if "Aggregate [" in line).split("Aggregate [")[1].split("]")[0]
+    assert "province_state#" in grouped_by and not re.search(r"\bdate#", grouped_by)
