@@ -177,11 +177,14 @@ def _classes(prints: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     heads = heads.select("n", "prefix_hash", "head.*")
 
     # Shingles found in the prefixes of two groups or more, with those groups.
-    groups = prints.join(heads.select("id"), "id", "left_semi").select("id", F.explode("prefix").alias("shingle"))
-    often = groups.groupBy("shingle").agg(F.count("*").alias("k"), F.min("id").alias("leader")).where("k > 1")
-    entries = materialize(groups.join(often, "shingle").select("shingle", "id", "leader"))
-
-    to_leader = entries.where("id <> leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+    groups = prints.join(heads.select("id"), "id", "left_semi").select("id", "n", F.explode("prefix").alias("shingle"))
+    often = groups.groupBy("shingle").agg(F.count("*").alias("k"), F.min("id").alias("leader"), F.min_by("n", "id").alias("leader_n")).where("k > 1")
+    entries = materialize(groups.join(often, "shingle").select("shingle", "id", "n", "leader", "leader_n"))
+
+    # Sizes rule out most pairs before the parities are attached.
+    near_sizes = 100 * F.least("n", "leader_n") >= percent * F.greatest("n", "leader_n")
+    to_leader = entries.where((F.col("id") != F.col("leader")) & near_sizes).select(
+        F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
     slim = heads.select("id", "n", *PARITIES)
     across = to_leader.join(slim.select(F.col("id").alias("a"), F.struct("n", *PARITIES).alias("x")), "a").join(
         slim.select(F.col("id").alias("b"), F.struct("n", *PARITIES).alias("y")), "b")
