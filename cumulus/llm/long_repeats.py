@@ -8,9 +8,13 @@ a representative: the smallest-hashed short piece inside it, so equal strings
 have equal ones. Neighbouring strings with one representative form a unit.
 First units are counted, by representative and by their whole stretch of text:
 a unit whose representative is unique has no repeat, one whose stretch recurs
-consists of repeats. Only the units in between, mostly at the edges of copied
-passages, are compared string by string. All counts are grouped hashes, so a
-passage in any share of the documents is no task of its own.
+consists of repeats. The units in between, mostly at the edges of copied
+passages, are cut into ranges at fixed distances from the representative, so that
+equal strings lie in equal ranges. A range whose strings have only unique bytes in
+common has no repeat, one whose stretch recurs consists of repeats, and only what
+is left is compared string by string. Of stretches already known to recur, one
+copy stays in play, as it may be the only partner of an open string. All counts are
+grouped hashes, so a passage in any share of the documents is no task of its own.
 
 Defined cases: a NULL or empty text has nothing to remove; rows that repeat each
 other lose all their long texts; an empty table gives an empty result. Result
@@ -19,6 +23,7 @@ columns replace input columns of the same name.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -54,10 +59,10 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _units(data: np.ndarray, offsets: np.ndarray, length: int):
-    """Row, first and last string start, representative's hash and stretch's hash of every unit."""
+    """Row, first and last string start, representative's place and hash, and stretch's hash of every unit."""
     strings = _Strings(data)
     if len(data) < length:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
+        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),) * 2
     at = np.arange(len(data) - PIECE + 1)
     small = strings.hashes(at, at + PIECE)
     ranked = (small >> np.uint64(32) << np.uint64(32)) | at.astype(np.uint64)
@@ -68,76 +73,155 @@ def _units(data: np.ndarray, offsets: np.ndarray, length: int):
     new[1:] = (best[inside][1:] != best[inside][:-1]) | (row[inside][1:] != row[inside][:-1])
     first = np.flatnonzero(new)
     a, b = inside[first], inside[np.append(first[1:], len(inside)) - 1] if len(first) else inside[first]
-    return row[a], a, b, small[best[a]], strings.hashes(a, b + length)
+    return row[a], a, b, best[a], small[best[a]], strings.hashes(a, b + length)
+
+
+def _counted(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For counts 2, 3: the items 0 0 1 1 1 and the places 0 1 0 1 2."""
+    return np.repeat(np.arange(len(counts)), counts), np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def _members(lists: pa.ListArray, *names: str) -> list[np.ndarray]:
+    """For a column of struct lists, every member's row and the named fields."""
+    row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+    return [row, *(lists.flatten().field(name).to_numpy(zero_copy_only=False) for name in names)]
+
+
+def _batch(schema: str, *columns) -> pa.RecordBatch:
+    """A record batch from arrays in the order of a DDL schema; hashes become signed."""
+    kinds = {"long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_(), "binary": pa.binary()}
+    fields = [field.split() for field in schema.split(", ")]
+    signed = [c.view(np.int64) if isinstance(c, np.ndarray) and c.dtype == np.uint64 else c for c in columns]
+    return pa.RecordBatch.from_arrays(
+        [c if isinstance(c, pa.Array) else pa.array(c.astype(kinds[kind].to_pandas_dtype()), kinds[kind]) for c, (_, kind) in zip(signed, fields)],
+        [name for name, _ in fields])
 
 
 def _recurring(frame: DataFrame, key: str) -> DataFrame:
     return frame.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key)
 
 
-def remove_long_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> DataFrame:
-    """Every row with ``kept`` (its remaining bytes), ``n_bytes``, ``n_removed``, ``n_spans`` and ``removed``.
+def _kept(frame: DataFrame, path: str) -> DataFrame:
+    """The frame, written to shared storage and read back."""
+    frame.write.option("compression", "zstd").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _open_and_partners(frame: DataFrame, shared: str) -> DataFrame:
+    """One row for each stretch, ``known`` if its strings are known to repeat.
 
-    ``removed`` lists the removed stretches as (start, end) in bytes.
+    Known ones stay only where an open one has the same ``shared`` hash.
     """
-    folder = work_folder(docs.sparkSession, "repeats")
-    whole = F.coalesce(F.col(text), F.lit(""))
-    texts = docs.select(F.xxhash64(*[F.col(c) for c in docs.columns if c != text][:1], whole).alias("row_key"), whole.alias("text"))
+    others = [c for c in frame.columns if c not in ("stretch", "known")]
+    one = frame.groupBy("stretch").agg(F.count("*").alias("n"), F.first("known").alias("was_known"), *[F.first(c).alias(c) for c in others])
+    one = one.select(*others, ((F.col("n") > 1) | F.col("was_known")).alias("known"))
+    wanted = one.where("not known").select(shared).distinct()
+    return one.join(wanted.hint("merge"), shared, "left_semi")
+
+
+def _free_name(name: str, frame: DataFrame) -> str:
+    taken = {c.lower() for c in frame.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
+    """(row_key, first, last): the starts of all strings of ``length`` bytes found more than once.
+
+    ``texts`` has ``row_key`` and ``text``.
+    """
+    folder = work_folder(texts.sparkSession, "repeats")
+    width = math.isqrt(length - PIECE) + 1
+    unit_schema = "row_key long, first int, last int, anchor int, piece long, stretch long"
 
     def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", SLICE):
-            data, offsets = utf8(batch.column(1))
-            row, a, b, piece, stretch = _units(data, offsets, length)
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(pa.array(row)), pa.array((a - offsets[row]).astype(np.int32)), pa.array((b - offsets[row]).astype(np.int32)),
-                pa.array(piece.view(np.int64)), pa.array(stretch.view(np.int64))], ["row_key", "first", "last", "piece", "stretch"])
-
-    found = texts.mapInArrow(units, "row_key long, first int, last int, piece long, stretch long")
-    suspects = found.join(_recurring(found, "piece").hint("merge"), "piece", "left_semi")
-    suspects.select("row_key", "first", "last", "stretch").write.parquet(f"{folder}/suspects")
-    suspects = docs.sparkSession.read.schema("row_key long, first int, last int, stretch long").parquet(f"{folder}/suspects")
-    again = _recurring(suspects, "stretch")
-    settled = suspects.join(again, "stretch", "left_semi")
-    unsure = suspects.join(again, "stretch", "left_anti").groupBy("row_key").agg(
-        F.collect_set(F.struct("first", "last")).alias("ranges"))
+            data, offsets = utf8(batch.column("text"))
+            row, a, b, anchor, piece, stretch = _units(data, offsets, length)
+            start = offsets[row]
+            yield _batch(unit_schema, batch.column("row_key").take(pa.array(row)), a - start, b - start, anchor - start, piece, stretch)
+
+    found = texts.mapInArrow(units, unit_schema)
+    suspects = _kept(found.join(_recurring(found, "piece").hint("merge"), "piece", "left_semi").withColumn("known", F.lit(False)),
+                     f"{folder}/suspects")
+    settled = suspects.join(_recurring(suspects, "stretch").hint("merge"), "stretch", "left_semi")
+
+    # The bytes of every unit still in play, so that texts are not needed again.
+    in_play = _open_and_partners(suspects, "piece").groupBy("row_key").agg(
+        F.collect_list(F.struct("first", "last", "anchor", "known")).alias("units"))
+    bytes_schema = "row_key long, unit int, last int, anchor int, known boolean, bytes binary"
+
+    def unit_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text", SLICE):
+            data, offsets = utf8(batch.column("text"))
+            row, first, last, anchor, known = _members(batch.column("units"), "first", "last", "anchor", "known")
+            sizes = last.astype(np.int64) - first + length
+            item, place = _counted(sizes)
+            stretches = pa.Array.from_buffers(pa.binary(), len(row), [
+                None, pa.py_buffer(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)),
+                pa.py_buffer(data[(offsets[row] + first)[item] + place])])
+            yield _batch(bytes_schema, batch.column("row_key").take(pa.array(row)), first, last, anchor, known, stretches)
+
+    stretches = _kept(texts.join(in_play.hint("merge"), "row_key").mapInArrow(unit_bytes, bytes_schema), f"{folder}/stretches")
+    range_schema = "row_key long, unit int, first int, last int, known boolean, core long, stretch long"
+
+    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "bytes", SLICE):
+            data, offsets = utf8(batch.column("bytes"))
+            unit, end, anchor, known = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("unit", "last", "anchor", "known"))
+            nearest = (anchor - end) // width
+            row, place = _counted((anchor - unit) // width - nearest + 1)
+            latest = anchor[row] - (nearest[row] + place) * width
+            first, last = np.maximum(latest - width + 1, unit[row]), np.minimum(latest, end[row])
+            shift = offsets[row] - unit[row]
+            strings = _Strings(data)
+            yield _batch(range_schema, batch.column("row_key").take(pa.array(row)), unit[row], first, last, known[row],
+                         strings.hashes(latest + shift, latest - width + 1 + length + shift),
+                         strings.hashes(first + shift, last + length + shift))
+
+    cut = stretches.mapInArrow(ranges, range_schema)
+    shared = cut.groupBy("core").agg(F.count("*").alias("n"), F.min("known").alias("all_known")).where("n > 1 and not all_known")
+    cut = _kept(cut.join(shared.select("core").hint("merge"), "core", "left_semi"), f"{folder}/ranges")
+    settled_ranges = cut.where("not known").join(_recurring(cut, "stretch").hint("merge"), "stretch", "left_semi")
+
+    last_ones = _open_and_partners(cut, "core").groupBy("row_key", "unit").agg(
+        F.collect_list(F.struct("first", "last", F.col("known").alias("partner"))).alias("ranges"))
+    string_schema = "row_key long, first int, known boolean, string long"
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text", SLICE):
-            data, offsets = utf8(batch.column(1))
-            ranges = batch.column(2)
-            row = np.repeat(np.arange(batch.num_rows), np.diff(ranges.offsets.to_numpy()))
-            first, last = (ranges.flatten().field(k).to_numpy() for k in (0, 1))
-            counts = (last - first + 1).astype(np.int64)
-            row = np.repeat(row, counts)
-            start = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(first, counts)
-            at = start + offsets[row]
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(pa.array(row)), pa.array(start.astype(np.int32)),
-                pa.array(_Strings(data).hashes(at, at + length).view(np.int64))], ["row_key", "first", "string"])
-
-    # A settled unit's strings can be the only partner of an unsure one's, so
-    # one copy of each settled stretch takes part in the comparison.
-    partner = settled.groupBy("stretch").agg(F.min_by(F.struct("row_key", "first", "last"), "row_key").alias("u")).select("u.*")
-    shown = partner.groupBy("row_key").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
-    schema = "row_key long, first int, string long"
-    once = texts.dropDuplicates(["row_key"])
-    open_strings = texts.join(unsure, "row_key").mapInArrow(strings, schema)
-    known = once.join(shown, "row_key").mapInArrow(strings, schema).select("string")
-    repeated = _recurring(open_strings.select("string").unionByName(known), "string")
-    single = open_strings.join(repeated, "string", "left_semi").select("row_key", "first", F.col("first").alias("last"))
-
-    spans = settled.select("row_key", "first", "last").unionByName(single).groupBy("row_key").agg(
-        F.collect_set(F.struct("first", "last")).alias("repeats"))
+        for batch in pieces(batches, "bytes", SLICE):
+            data, offsets = utf8(batch.column("bytes"))
+            row, first, last, known = _members(batch.column("ranges"), "first", "last", "partner")
+            item, place = _counted(last.astype(np.int64) - first + 1)
+            row, start = row[item], first[item] + place
+            at = start - batch.column("unit").to_numpy()[row] + offsets[row]
+            yield _batch(string_schema, batch.column("row_key").take(pa.array(row)), start, known[item], _Strings(data).hashes(at, at + length))
+
+    single = _kept(stretches.select("row_key", "unit", "bytes").join(last_ones.hint("merge"), ["row_key", "unit"])
+                   .mapInArrow(strings, string_schema), f"{folder}/strings")
+    single = single.where("not known").join(_recurring(single, "string").hint("merge"), "string", "left_semi")
+    place = ["row_key", "first", "last"]
+    return settled.select(place).unionByName(settled_ranges.select(place)).unionByName(
+        single.withColumn("last", F.col("first")).select(place))
+
+
+def remove_long_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> DataFrame:
+    """Every row with ``kept`` (its remaining bytes), ``n_bytes``, ``n_removed``, ``n_spans`` and ``removed``.
+
+    ``removed`` lists the removed stretches as (start, end) in bytes. ``length``
+    is PIECE bytes at least.
+    """
+    whole = F.coalesce(F.col(text), F.lit(""))
     key = F.xxhash64(*[F.col(c) for c in docs.columns if c != text][:1], whole)
-    given = docs.select("*", key.alias("row_key"))
-    joined = given.join(spans, "row_key", "left").drop("row_key")
+    row_key, repeats = _free_name("row_key", docs), _free_name("repeats", docs)
+    spans = repeated_starts(docs.select(key.alias("row_key"), whole.alias("text")), length).groupBy(F.col("row_key").alias(row_key)).agg(
+        F.collect_set(F.struct("first", "last")).alias(repeats))
+    joined = docs.select("*", key.alias(row_key)).join(spans, row_key, "left").drop(row_key)
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         data, offsets = utf8(batch.column(text))
-        repeats = batch.column("repeats")
-        bounds = repeats.offsets.to_numpy()
-        first, last = (repeats.flatten().field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
-        row = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
+        row, first, last = _members(batch.column(repeats), "first", "last")
         change = np.zeros(len(data) + 1, np.int64)
         np.add.at(change, first + offsets[row], 1)
         np.add.at(change, last + length + offsets[row], -1)
@@ -157,4 +241,4 @@ def remove_long_repeats(docs: DataFrame, text: str = "text", length: int = 200)
         return [remaining, pa.array(np.diff(offsets)), pa.array(np.diff(offsets) - np.diff(left)), pa.array(np.diff(span_bounds)), removed]
 
     return add_columns(joined, text, "kept binary, n_bytes long, n_removed long, n_spans long, "
-                       "removed array<struct<start: long, end: long>>", compute).drop("repeats")
+                       "removed array<struct<start: long, end: long>>", compute).drop(repeats)

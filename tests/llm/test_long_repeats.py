@@ -22,7 +22,7 @@ def brute(rows, length):
     return sorted(out)
 
 
-@pytest.mark.parametrize("seed,length", [(1, 200), (2, 60)])
+@pytest.mark.parametrize("seed,length", [(1, 200), (2, 60), (3, 90)])
 def test_exactly_the_repeated_strings_go(spark, seed, length):
     rng = random.Random(seed)
     words = ["alpha", "été", "x", "gamma ray", "\n", "delta", "日本", "e", "of the"]
@@ -35,5 +35,11 @@ def test_exactly_the_repeated_strings_go(spark, seed, length):
     assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == brute(rows, length)
 
 
+def test_input_columns_may_have_any_name(spark):
+    docs = spark.createDataFrame([(1, "x" * 300, "a", 5), (2, "y", "b", 6)], "doc_id long, text string, repeats string, row_key int")
+    found = {r.doc_id: (r.repeats, r.row_key, r.n_removed) for r in remove_long_repeats(docs).collect()}
+    assert found == {1: ("a", 5, 300), 2: ("b", 6, 0)}
+
+
 def test_no_documents(spark):
     assert remove_long_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
