@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.llm.batches import add_columns
-from cumulus.llm.tokens import _byte_values, _powers, mix, pieces, utf8
+from cumulus.llm.tokens import _byte_values, _powers, counted, mix, pieces, utf8
 from cumulus.session import work_folder
 
 PIECE = 50
@@ -76,11 +76,6 @@ def _units(data: np.ndarray, offsets: np.ndarray, length: int):
     return row[a], a, b, best[a], small[best[a]], strings.hashes(a, b + length)
 
 
-def _counted(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For counts 2, 3: the items 0 0 1 1 1 and the places 0 1 0 1 2."""
-    return np.repeat(np.arange(len(counts)), counts), np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-
-
 def _members(lists: pa.ListArray, *names: str) -> list[np.ndarray]:
     """For a column of struct lists, every member's row and the named fields."""
     row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
@@ -97,17 +92,27 @@ def _batch(schema: str, *columns) -> pa.RecordBatch:
         [name for name, _ in fields])
 
 
-def _recurring(frame: DataFrame, key: str) -> DataFrame:
-    return frame.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key)
-
-
 def _kept(frame: DataFrame, path: str) -> DataFrame:
     """The frame, written to shared storage and read back."""
     frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def _open_and_partners(frame: DataFrame, shared: str) -> DataFrame:
+def _having(frame: DataFrame, keys: DataFrame, path: str) -> DataFrame:
+    """The rows whose key is in ``keys``.
+
+    The keys are kept first. Then both sides of the join come straight from a
+    shuffle, and adaptive execution can split a frequent key's rows.
+    """
+    return frame.join(_kept(keys, path).hint("merge"), keys.columns, "left_semi")
+
+
+def _recurring(frame: DataFrame, key: str, path: str) -> DataFrame:
+    """The rows whose key more than one row has."""
+    return _having(frame, frame.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key), path)
+
+
+def _open_and_partners(frame: DataFrame, shared: str, path: str) -> DataFrame:
     """One row for each stretch, ``known`` if its strings are known to repeat.
 
     Known ones stay only where an open one has the same ``shared`` hash.
@@ -115,8 +120,7 @@ def _open_and_partners(frame: DataFrame, shared: str) -> DataFrame:
     others = [c for c in frame.columns if c not in ("stretch", "known")]
     one = frame.groupBy("stretch").agg(F.count("*").alias("n"), F.first("known").alias("was_known"), *[F.first(c).alias(c) for c in others])
     one = one.select(*others, ((F.col("n") > 1) | F.col("was_known")).alias("known"))
-    wanted = one.where("not known").select(shared).distinct()
-    return one.join(wanted.hint("merge"), shared, "left_semi")
+    return _having(one, one.where("not known").select(shared).distinct(), path)
 
 
 def _free_name(name: str, frame: DataFrame) -> str:
@@ -143,12 +147,11 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
             yield _batch(unit_schema, batch.column("row_key").take(pa.array(row)), a - start, b - start, anchor - start, piece, stretch)
 
     found = texts.mapInArrow(units, unit_schema)
-    suspects = _kept(found.join(_recurring(found, "piece").hint("merge"), "piece", "left_semi").withColumn("known", F.lit(False)),
-                     f"{folder}/suspects")
-    settled = suspects.join(_recurring(suspects, "stretch").hint("merge"), "stretch", "left_semi")
+    suspects = _kept(_recurring(found, "piece", f"{folder}/pieces").withColumn("known", F.lit(False)), f"{folder}/suspects")
+    settled = _recurring(suspects, "stretch", f"{folder}/recurring_units")
 
     # The bytes of every unit still in play, so that texts are not needed again.
-    in_play = _open_and_partners(suspects, "piece").groupBy("row_key").agg(
+    in_play = _open_and_partners(suspects, "piece", f"{folder}/open_pieces").groupBy("row_key").agg(
         F.collect_list(F.struct("first", "last", "anchor", "known")).alias("units"))
     bytes_schema = "row_key long, unit int, last int, anchor int, known boolean, bytes binary"
 
@@ -157,7 +160,7 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
             data, offsets = utf8(batch.column("text"))
             row, first, last, anchor, known = _members(batch.column("units"), "first", "last", "anchor", "known")
             sizes = last.astype(np.int64) - first + length
-            item, place = _counted(sizes)
+            item, place = counted(sizes)
             stretches = pa.Array.from_buffers(pa.binary(), len(row), [
                 None, pa.py_buffer(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)),
                 pa.py_buffer(data[(offsets[row] + first)[item] + place])])
@@ -171,7 +174,7 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
             data, offsets = utf8(batch.column("bytes"))
             unit, end, anchor, known = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("unit", "last", "anchor", "known"))
             nearest = (anchor - end) // width
-            row, place = _counted((anchor - unit) // width - nearest + 1)
+            row, place = counted((anchor - unit) // width - nearest + 1)
             latest = anchor[row] - (nearest[row] + place) * width
             first, last = np.maximum(latest - width + 1, unit[row]), np.minimum(latest, end[row])
             shift = offsets[row] - unit[row]
@@ -182,10 +185,10 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
 
     cut = stretches.mapInArrow(ranges, range_schema)
     shared = cut.groupBy("core").agg(F.count("*").alias("n"), F.min("known").alias("all_known")).where("n > 1 and not all_known")
-    cut = _kept(cut.join(shared.select("core").hint("merge"), "core", "left_semi"), f"{folder}/ranges")
-    settled_ranges = cut.where("not known").join(_recurring(cut, "stretch").hint("merge"), "stretch", "left_semi")
+    cut = _kept(_having(cut, shared.select("core"), f"{folder}/shared_cores"), f"{folder}/ranges")
+    settled_ranges = _recurring(cut, "stretch", f"{folder}/recurring_ranges").where("not known")
 
-    last_ones = _open_and_partners(cut, "core").groupBy("row_key", "unit").agg(
+    last_ones = _open_and_partners(cut, "core", f"{folder}/open_cores").groupBy("row_key", "unit").agg(
         F.collect_list(F.struct("first", "last", F.col("known").alias("partner"))).alias("ranges"))
     string_schema = "row_key long, first int, known boolean, string long"
 
@@ -193,14 +196,14 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
         for batch in pieces(batches, "bytes", SLICE):
             data, offsets = utf8(batch.column("bytes"))
             row, first, last, known = _members(batch.column("ranges"), "first", "last", "partner")
-            item, place = _counted(last.astype(np.int64) - first + 1)
+            item, place = counted(last.astype(np.int64) - first + 1)
             row, start = row[item], first[item] + place
             at = start - batch.column("unit").to_numpy()[row] + offsets[row]
             yield _batch(string_schema, batch.column("row_key").take(pa.array(row)), start, known[item], _Strings(data).hashes(at, at + length))
 
     single = _kept(stretches.select("row_key", "unit", "bytes").join(last_ones.hint("merge"), ["row_key", "unit"])
                    .mapInArrow(strings, string_schema), f"{folder}/strings")
-    single = single.where("not known").join(_recurring(single, "string").hint("merge"), "string", "left_semi")
+    single = _recurring(single, "string", f"{folder}/recurring_strings").where("not known")
     place = ["row_key", "first", "last"]
     return settled.select(place).unionByName(settled_ranges.select(place)).unionByName(
         single.withColumn("last", F.col("first")).select(place))

@@ -82,6 +82,11 @@ def pieces(batches, column: str, max_bytes: int = 4 << 20) -> Iterator[pa.Record
             first = last
 
 
+def counted(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For counts 2, 3: the items 0 0 1 1 1 and the places 0 1 0 1 2."""
+    return np.repeat(np.arange(len(counts)), counts), np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
 @dataclass
 class Words:
     """All words of a column: hash, row, and first and last-plus-one byte."""
