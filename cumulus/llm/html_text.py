@@ -11,8 +11,9 @@ they say. Paragraphs, headings, lists, tables and figures of an article are neve
 template, however often they recur, nor is a subtree that holds most of its
 page's text.
 
-The text is that of the page's articles, else of its main element, else of its
-body. White space in a block becomes single spaces, blocks are joined by line
+The text is that of the page's articles, unless they hold less than half of the text
+of its main element, or less than a tenth of the page's: then they are teasers
+beside the story, and the text is that of the main element, else of the body. White space in a block becomes single spaces, blocks are joined by line
 breaks.
 
 Defined cases: a NULL or empty html gives an empty text; a NULL URL counts as a
@@ -46,8 +47,10 @@ PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd table ca
 CLOSES = {tag: frozenset(group.split()) for group in ("p", "li", "dt dd", "td th", "tr", "option") for tag in group.split()}
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main "
                            "nav ol p pre section table ul".split())
-FURNITURE = frozenset("head script style noscript template nav footer aside iframe object svg canvas button select "
+FURNITURE = frozenset("head title script style noscript template nav footer aside iframe object svg canvas button select "
                       "textarea dialog menu audio video".split())
+#: What can stand in a head; anything else ends it, with or without an end tag.
+HEAD = frozenset("base link meta noscript script style template title".split())
 FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu".split())
 #: Words in a class or id that name page furniture.
 FURNITURE_WORDS = frozenset(
@@ -55,6 +58,14 @@ FURNITURE_WORDS = frozenset(
     "breadcrumb breadcrumbs sidebar masthead footer cookie cookies consent gdpr notice popup modal overlay newsletter "
     "subscribe signup login comment comments disqus replies share sharing social related recommended toolbar pagination "
     "pager skip".split())
+#: Those of them that also name what an article is about, as in "share-price" or "social science".
+SUBJECT_WORDS = frozenset("banner menu notice overlay promotion related share sharing skip social sponsor".split())
+#: Words that say nothing about a subject when they stand beside a word for furniture.
+LAYOUT_WORDS = frozenset(
+    "area articles bar block body bottom box btn button buttons center container content count email facebook fixed group "
+    "has icon icons inner item items layout left link links list main media mobile module network networks no outer page "
+    "panel post posts print right row section site stories sticky text title tools top twitter unit whatsapp widget with "
+    "wrap wrapper".split())
 #: Elements that say they are content.
 CONTENT = {"article": 1, "main": 2}
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -80,11 +91,20 @@ def is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool)
     return tag in FURNITURE or "hidden" in attributes or (tag == "header" and not in_article)
 
 
+def _names_subject(names: str) -> bool:
+    """Whether words for furniture in an element's names speak of a subject instead."""
+    words = {w.lower() for w in WORD.findall(names)}
+    furniture = words & FURNITURE_WORDS
+    return bool(furniture) and furniture <= SUBJECT_WORDS and not words - furniture <= LAYOUT_WORDS
+
+
 def furniture_doubt(tag: str, attributes: dict[str, str | None], in_article: bool) -> int:
     """How far an element's names call it furniture: 0 not at all, 1 in part, 2 outright."""
     if tag in ("html", "body", "main"):
         return 0
     names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}" if attributes else ""
+    if in_article and names.strip() and _names_subject(names):
+        return 0
     if not FURNITURE_WORDS.isdisjoint(names.lower().split()):
         return 2
     if tag == "article":
@@ -151,7 +171,13 @@ class PageParser(HTMLParser):
             if self.open[depth].tag in stop:
                 return
 
+    def _leave_head(self) -> None:
+        if self.open[-1].tag == "head":
+            self._close(frozenset(("head",)))
+
     def handle_starttag(self, tag, attrs):
+        if tag not in HEAD:
+            self._leave_head()
         if tag in ENDS_PARAGRAPH:
             self._close(CLOSES["p"], frozenset(("article", "div", "section", "td", "li", "button")))
         if tag in CLOSES and tag != "p":
@@ -183,6 +209,8 @@ class PageParser(HTMLParser):
         self._close(frozenset((tag,)))
 
     def handle_data(self, data):
+        if not data.isspace():
+            self._leave_head()
         if not (element := self.open[-1]).furniture:
             element.parts.append(data)
             element.own += sum(map(len, data.split()))
@@ -200,6 +228,12 @@ def _find(root: Element, tag: str) -> list[Element]:
     return found
 
 
+def _add_sizes(elements: list[Element]) -> None:
+    """Set every element's size, in characters other than white space; parents come before their children."""
+    for element in reversed(elements):
+        element.size = element.own + sum(part.size for part in element.parts if not isinstance(part, str))
+
+
 def _measure(elements: list[Element]) -> None:
     """Set every element's size, in characters other than white space, and the hash of its tags and text.
 
@@ -227,7 +261,14 @@ def content_of(html: str, measured: bool = True) -> list[Element]:
         elements = _drop_furniture(elements)
     if measured:
         _measure(elements)
-    return _find(parser.root, "article") or _find(parser.root, "main") or [parser.root]
+    articles, main = _find(parser.root, "article"), _find(parser.root, "main")
+    if articles:
+        if not measured:
+            _add_sizes(elements)
+        told = sum(element.size for element in articles)
+        if 10 * told >= parser.root.size and 2 * told >= sum(element.size for element in main):
+            return articles
+    return main or [parser.root]
 
 
 def blocks(elements: list[Element], template: frozenset[int] = frozenset()) -> list[str]:

@@ -54,6 +54,23 @@ def test_wrappers_named_like_furniture_keep_the_page():
     assert text(f"<div><p>The water came at noon.</p></div>{related}") == "The water came at noon."
 
 
+def test_pages_as_authors_write_them_keep_their_story():
+    text = lambda page: "\n".join(blocks(content_of(page)))
+    story = "<p>The ferry left late.</p><p>Nobody minded, for the sun was out and the coffee was good.</p>"
+    told = "The ferry left late.\nNobody minded, for the sun was out and the coffee was good."
+    for start in ("<head><title>Ferry</title><meta charset=utf-8>", "<title>Ferry</title>", "<html><head><style>p{}</style><title>Ferry</title><body>"):
+        assert text(start + story) == text(f"{start}<article>{story}</article>") == told
+    assert text("<head><title>Ferry</title>Late again") == "Late again"
+    for measured in (True, False):
+        beside = content_of(f"<main>{story}<article><p>Read on</p></article></main>", measured)
+        assert "\n".join(blocks(beside)) == f"{told}\nRead on"
+    assert text(f"<main><article>{story}</article><p>Read on</p></main>") == told
+    for names in ("share-price", "social science", "menu-of-the-day"):
+        assert text(f"<article><p class='{names}'>Up two.</p>{story}</article>") == f"Up two.\n{told}"
+    for names in ("share-buttons", "social", "related-posts", "comment depth-1", "ad acme"):
+        assert text(f"<article>{story}<div class='{names}'>Up two.</div></article>") == told
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     """Copies, with and without an article, and cells that recur in the tables of different articles."""
     story = "<div>The bridge was closed.</div><div>Boats went on.</div><section>It opened again in May.</section>"
