@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.llm.expressions import let, strip_blanks, text_or_empty, words_of
+from cumulus.llm.expressions import BLANK_RUN, let, strip_blanks, text_or_empty, words_of
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -36,7 +36,7 @@ BOILERPLATE = (
 def line_passes(line: Column, short_line_words: int = 6, menu_marks: int = 3) -> Column:
     """Whether a line reads as text rather than as navigation or boilerplate."""
     finished = line.rlike(CLOSING_MARK)
-    long_enough = F.size(F.split(line, " ")) >= short_line_words
+    long_enough = F.size(F.split(line, BLANK_RUN)) >= short_line_words
     menu = F.size(F.split(line, ITEM_MARKS)) > menu_marks
     return (finished | long_enough) & ~menu & ~F.lower(line).rlike(BOILERPLATE)
 

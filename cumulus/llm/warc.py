@@ -39,7 +39,12 @@ GZIP = 31
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder on storage that all executors share."""
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", folder))
+    return fs.FileSystem.from_uri(arrow_address(folder))
+
+
+def arrow_address(folder: str) -> str:
+    """A folder's address as Arrow writes it: Hadoop has names of its own for S3 and local files."""
+    return re.sub(r"^s3[an]://", "s3://", re.sub(r"^file:/+", "/", folder))
 
 
 def url_key(url: str) -> str:
