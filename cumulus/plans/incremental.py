@@ -234,25 +234,40 @@ def day_by_day_upserts(state: DataFrame, pending: DataFrame) -> DataFrame:
     )
 
 
+def _pending(spark: SparkSession, table: str, reports: DataFrame, through: _dt.date | None) -> DataFrame:
+    """Reports of the load days after the last completed one, with their ``load_day``."""
+    done = _progress(spark, table)
+    start = None if done is None else _utc_midnight(done + _dt.timedelta(days=1))
+    end = None if through is None else _utc_midnight(through + _dt.timedelta(days=1))
+    return loaded_between(reports, start, end).withColumn("load_day", utc_date(F.col("loaded_at")))
+
+
 def upsert_latest_summary(
-    spark: SparkSession, table: str, reports: DataFrame, through: _dt.date | None = None
+    spark: SparkSession, table: str, reports: DataFrame, through: _dt.date | None = None, days_per_commit: int = 365
 ) -> _dt.date | None:
     """Process every load day after the last completed one (up to `through`), oldest
     first, upserting each day's touched countries into the summary table.
 
-    `reports` holds the panel columns and loaded_at. The daily state, the
-    summary table, the upsert log and the last completed day are committed
-    together, so a stop leaves the previous complete state and the next run
-    resumes after its last day. Returns the last completed load day.
+    `reports` holds the panel columns and loaded_at. After every
+    `days_per_commit` load days the daily state, the summary table, the upsert
+    log and the last completed day are committed together, so a stop leaves the
+    last complete state and the next run resumes after its last day. Returns
+    the last completed load day.
     """
+    days = _pending(spark, table, reports, through).where("load_day is not null").select("load_day").distinct()
+    days = sorted(row.load_day for row in days.collect())
+    for day in days[days_per_commit - 1:-1:days_per_commit]:
+        _upsert_through(spark, table, reports, day)
+    return _upsert_through(spark, table, reports, through)
+
+
+def _upsert_through(spark: SparkSession, table: str, reports: DataFrame, through: _dt.date | None) -> _dt.date | None:
+    """Upsert all pending load days up to `through` and commit once."""
     current = latest_snapshot(spark, table)
-    done = _progress(spark, table)
-    start = None if done is None else _utc_midnight(done + _dt.timedelta(days=1))
-    end = None if through is None else _utc_midnight(through + _dt.timedelta(days=1))
-    rows = loaded_between(reports, start, end).withColumn("load_day", utc_date(F.col("loaded_at")))
+    rows = _pending(spark, table, reports, through)
     last = rows.select(F.max("load_day")).first()[0]
     if last is None:
-        return done
+        return _progress(spark, table)
     state = read_snapshot(spark, table, DAILY_SCHEMA, part="daily")
     upserts = day_by_day_upserts(state, rows)
     final = Window.partitionBy(COUNTRY).orderBy(F.desc("load_day"))

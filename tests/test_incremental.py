@@ -4,6 +4,8 @@ reruns change nothing, and a stopped upsert resumes. Rows are made up for the te
 import datetime as dt
 from collections import defaultdict
 
+import pytest
+
 from panel_support import assert_same_rows
 from cumulus.plans import history, incremental, reports
 from cumulus.sources import CASE_REPORTS_SCHEMA
@@ -63,6 +65,24 @@ def test_upserts_replay_every_load_day_and_resume(spark, scratch):
     assert_same_rows(final, [tuple(r) for r in reports.summary_all_countries(panel).collect()])
 
 
+def test_a_stopped_upsert_keeps_its_finished_groups_of_days(spark, scratch, monkeypatch):
+    reports_frame = spark.createDataFrame(ROWS, CASE_REPORTS_SCHEMA)
+    table, write, commits = f"{scratch}/summary", incremental.write_snapshot, []
+
+    def stopping(*args, **options):
+        if len(commits) == 1:
+            raise RuntimeError("stopped")
+        commits.append(write(*args, **options))
+
+    monkeypatch.setattr(incremental, "write_snapshot", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        incremental.upsert_latest_summary(spark, table, reports_frame, days_per_commit=2)
+    assert {r.load_day for r in incremental.read_upserts(spark, table).collect()} == {D(2021, 3, 2), D(2021, 3, 3)}
+    monkeypatch.undo()
+    assert incremental.upsert_latest_summary(spark, table, reports_frame, days_per_commit=2) == D(2021, 3, 6)
+    assert_same_rows([tuple(r) for r in incremental.read_upserts(spark, table).collect()], brute_force_upserts())
+
+
 def test_merging_loads_is_idempotent(spark, scratch):
     reports_frame = spark.createDataFrame(ROWS, CASE_REPORTS_SCHEMA)
     by_day = defaultdict(list)
