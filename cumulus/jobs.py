@@ -471,11 +471,16 @@ def answer_logged_requests(spark: SparkSession, root: str) -> DataFrame:
     datasets = checked.select(
         "content_key", "dataset_key", F.col("request_day").alias("run_date"), *calls.dataset_parameters(checked)
     ).dropDuplicates(["dataset_key", "run_date"])
-    records = answer_records(read_panel(spark, root), datasets).alias("r")
-    asked = checked.select("request_id", "content_key", "dataset_key", F.col("request_day").alias("run_date")).alias("c")
-    on_day = F.col("r.run_date").isNull() | (F.col("r.run_date") == F.col("c.run_date"))
-    joined = asked.join(records, (F.col("c.dataset_key") == F.col("r.dataset_key")) & on_day, "inner")
-    return joined.select("c.request_id", "c.content_key", "c.dataset_key", "c.run_date", "r.record")
+    records = answer_records(read_panel(spark, root), datasets)
+    asked = checked.select("request_id", "content_key", "dataset_key", F.col("request_day").alias("run_date"))
+    # One dataset is called on many days, so its rows are matched by day as well. The few
+    # rows that serve every day have no day and go to all calls of their content.
+    undated = F.col("content_key").isin(*contents.SAME_EVERY_DAY)
+    c, r = asked.where(~undated).alias("c"), records.where(~undated).alias("r")
+    dated = c.join(r, (F.col("c.dataset_key") == F.col("r.dataset_key")) & F.col("c.run_date").eqNullSafe(F.col("r.run_date")))
+    answers = dated.select("c.request_id", "c.content_key", "c.dataset_key", "c.run_date", "r.record")
+    shared = F.broadcast(records.where(undated).select("dataset_key", "record"))
+    return answers.unionByName(asked.where(undated).join(shared, "dataset_key"))
 
 
 # --- output -----------------------------------------------------------------

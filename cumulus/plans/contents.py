@@ -38,6 +38,8 @@ from cumulus.plans.requests import content_identity
 from cumulus.session import materialize
 
 KEYS = ["dataset_key", "run_date"]
+# Contents that take no parameters and do not depend on the day.
+SAME_EVERY_DAY = ("countries_ranking", "countries_all_time")
 
 
 def _by_country(datasets: DataFrame) -> DataFrame:

@@ -71,3 +71,12 @@ def test_no_task_gets_all_days_of_a_countrys_territories(spark, folder, name):
     assert len(by_country) == 1
     grouped_by = next(line for line in plan[by_country[0]:] if "Aggregate [" in line).split("Aggregate [")[1].split("]")[0]
     assert "province_state#" in grouped_by and not re.search(r"\bdate#", grouped_by)
+
+
+def test_answers_are_matched_to_calls_by_dataset_and_day(spark, folder):
+    """By dataset alone, each call would be compared with the dataset's rows of every day."""
+    plan = plan_text(JOBS["answer_logged_requests"](spark, folder)).splitlines()
+    joins = [line for line in plan if re.search(r"Join \[dataset_key#", line)]
+    by_day = [line for line in joins if "coalesce(run_date#" in line]
+    assert len(joins) == 2 and len(by_day) == 1
+    assert "BroadcastHashJoin" in next(line for line in joins if line not in by_day)
