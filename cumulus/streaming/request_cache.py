@@ -1,15 +1,16 @@
 """Classify calls as cache hits or misses while the call log arrives as a stream.
 
 A call is a 'miss' when it is the first call (by time, then id) of its dataset
-on its UTC day, else a 'hit'. State is kept per (dataset, day): just whether
-the day's miss has been seen. Each state entry gets an event-time timeout at
-the end of its day, so once the watermark passes the day the entry is dropped
-and state never grows with the length of the log.
-
-Within a micro-batch the rows of one (dataset, day) arrive as a sequence of
-Arrow batches. They are classified in one pass holding only the current
-earliest call, so a dataset called by a large share of all calls never has
-its calls gathered in memory.
+on its UTC day, else a 'hit'. Each day's datasets are dealt over a fixed number of
+slots, and one state entry per (day, slot) lists the datasets already called, so
+the number of entries follows the calendar, not the number of datasets. Each entry
+gets an event-time timeout at the end of its day, so once the watermark passes the
+day the entry is dropped and state never grows with the length of the log.
+
+Within a micro-batch the rows of one (day, slot) arrive as a sequence of Arrow
+batches. They are classified in one pass holding only the current earliest call of
+each dataset, so a dataset called by a large share of all calls never has its calls
+gathered in memory.
 """
 
 from __future__ import annotations
@@ -33,9 +34,10 @@ OUTPUT_SCHEMA = T.StructType(
         T.StructField("cache", T.StringType()),
     ]
 )
-STATE_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
+STATE_SCHEMA = T.StructType([T.StructField("seen", T.ArrayType(T.StringType()))])
 
 MILLIS_PER_DAY = 86_400_000
+SLOTS_PER_DAY = 8
 
 
 def read_request_stream(spark: SparkSession, landing: str, files_per_trigger: int = 4) -> DataFrame:
@@ -47,37 +49,36 @@ def read_request_stream(spark: SparkSession, landing: str, files_per_trigger: in
     )
 
 
+def _classified(calls: pd.DataFrame, request_day: object, cache: str) -> pd.DataFrame:
+    return pd.DataFrame({"request_id": calls["request_id"].astype("int64"), "request_day": request_day, "cache": cache})
+
+
 def _classify(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.hasTimedOut:
         state.remove()
         return
-    request_day = key[1]
-    seen = state.exists and bool(state.get[0])
-    best = None
+    request_day = key[0]
+    seen = set(state.get[0]) if state.exists else set()
+    first = None
     for batch in batches:
         if batch.empty:
             continue
-        if seen:
-            yield pd.DataFrame({"request_id": batch["request_id"], "request_day": request_day, "cache": "hit"})
-            continue
-        ordered = batch.sort_values(["requested_at", "request_id"], kind="stable")
-        head = ordered.iloc[0]
-        rest = ordered.iloc[1:]
-        if best is None or (head["requested_at"], head["request_id"]) < (best["requested_at"], best["request_id"]):
-            if best is not None:
-                rest = pd.concat([rest, best.to_frame().T])
-            best = head
-        else:
-            rest = ordered
-        if len(rest):
-            yield pd.DataFrame({"request_id": rest["request_id"].astype("int64"), "request_day": request_day, "cache": "hit"})
-    if best is not None:
-        yield pd.DataFrame({"request_id": [int(best["request_id"])], "request_day": [request_day], "cache": ["miss"]})
-        seen = True
-    if seen:
-        state.update((True,))
-        end_of_day = (pd.Timestamp(request_day) + pd.Timedelta(days=1)).value // 1_000_000
-        state.setTimeoutTimestamp(int(end_of_day))
+        known = batch["dataset_key"].isin(seen)
+        if known.any():
+            yield _classified(batch[known], request_day, "hit")
+        new = batch[~known] if first is None else pd.concat([first, batch[~known]])
+        new = new.sort_values(["requested_at", "request_id"], kind="stable")
+        repeated = new.duplicated("dataset_key")
+        if repeated.any():
+            yield _classified(new[repeated], request_day, "hit")
+        first = new[~repeated]
+    if first is None:
+        return
+    if len(first):
+        yield _classified(first, request_day, "miss")
+    state.update((sorted(seen.union(first["dataset_key"])),))
+    end_of_day = (pd.Timestamp(request_day) + pd.Timedelta(days=1)).value // 1_000_000
+    state.setTimeoutTimestamp(int(end_of_day))
 
 
 def classify_request_stream(calls: DataFrame, catalog: DataFrame, lateness: str = "25 hours") -> DataFrame:
@@ -88,10 +89,11 @@ def classify_request_stream(calls: DataFrame, catalog: DataFrame, lateness: str
     day, every call whose day is still open is kept.
     """
     valid = checked_requests(calls, catalog).where(F.col("status") == STATUS_OK)
-    keyed = valid.select("dataset_key", "request_day", "request_id", "requested_at").withWatermark(
+    slot = F.pmod(F.xxhash64("dataset_key"), F.lit(SLOTS_PER_DAY)).alias("slot")
+    keyed = valid.select("dataset_key", "request_day", slot, "request_id", "requested_at").withWatermark(
         "requested_at", lateness
     )
-    return keyed.groupBy("dataset_key", "request_day").applyInPandasWithState(
+    return keyed.groupBy("request_day", "slot").applyInPandasWithState(
         _classify,
         OUTPUT_SCHEMA,
         STATE_SCHEMA,

@@ -122,6 +122,23 @@ def test_streamed_cache_classification_matches_the_replay(spark, scratch):
     assert any(r[2] == "hit" for r in got) and any(r[2] == "miss" for r in got)
 
 
+def test_cache_state_does_not_grow_with_the_number_of_datasets(spark, scratch):
+    catalog = spark.createDataFrame([("country_summary", "Country snapshot", ["country"], None)], CONTENT_CATALOG_SCHEMA)
+    start = dt.datetime(2021, 4, 1, 8, tzinfo=UTC)
+    calls = [(i, start + dt.timedelta(seconds=i), "country_summary", "library", f"Land {i % 150}", None, None) for i in range(400)]
+    landing = f"{scratch}/calls"
+    os.makedirs(landing)
+    for position in range(2):
+        land(spark, calls[position * 200:(position + 1) * 200], CONTENT_REQUESTS_SCHEMA, landing, position)
+    stream = request_cache.read_request_stream(spark, landing, files_per_trigger=1)
+    query = request_cache.start_request_cache(stream, catalog, f"{scratch}/cache", f"{scratch}/cache-checkpoint")
+    query.awaitTermination()
+    kept = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p.get("stateOperators")]
+    assert 0 < max(kept) <= request_cache.SLOTS_PER_DAY
+    got = {r[0]: r[2] for r in spark.read.schema(request_cache.OUTPUT_SCHEMA).parquet(f"{scratch}/cache").collect()}
+    assert got == {i: "miss" if i < 150 else "hit" for i in range(400)}
+
+
 def test_arrivals_republish_only_the_affected_datasets(spark, scratch):
     from pyspark.sql import functions as F
 
