@@ -203,7 +203,9 @@ def _publish_content(spark: SparkSession, panel: DataFrame, content_key: str, da
         F.current_timestamp().alias("published_at"),
     )
     path = f"{root}/manifest/version={version}"
-    entries.repartition("run_date").write.mode("errorifexists").partitionBy("run_date").parquet(path)
+    # A number given here is kept, so that one task does not write the folders of all days.
+    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    entries.repartition(writers, "run_date").write.mode("errorifexists").partitionBy("run_date").parquet(path)
 
 
 def publish_daily(

@@ -137,3 +137,26 @@ def test_load_content_computes_once_a_day_and_keeps_the_last_good(spark, tables,
         load_content(spark, panel, catalog, root, "no_such_content", today=DAY1)
     with pytest.raises(Exception):
         load_content(spark, failing(panel), catalog, root, "country_summary", today=DAY1, country="Alba")
+
+
+def test_manifest_folders_of_many_days_are_written_by_several_tasks(spark, scratch):
+    import glob
+
+    from cumulus.plans.contents import content_identity
+    from cumulus.sinks.publish import publish_datasets
+
+    panel = spark.createDataFrame(
+        [("Alba", None, dt.date(2021, 1, 1), 5, 1)],
+        "country_region string, province_state string, date date, confirmed long, deaths long",
+    )
+    none = F.lit(None)
+    datasets = spark.range(30).select(
+        F.lit("countries_all_time").alias("content_key"), content_identity("countries_all_time").alias("dataset_key"),
+        none.cast("string").alias("title"), none.cast("string").alias("country"),
+        none.cast("array<string>").alias("country_list"), none.cast("date").alias("start_date"),
+        F.date_add(F.lit(dt.date(2021, 1, 1)), F.col("id").cast("int")).alias("run_date"),
+    )
+    assert publish_datasets(spark, panel, datasets, f"{scratch}/pub").count() == 30
+    files = glob.glob(f"{scratch}/pub/manifest/version=*/run_date=*/part-*.parquet")
+    assert len(files) == 30
+    assert len({f.rsplit("/", 1)[1].split("-")[1] for f in files}) > 1
