restated_reports: shuffle each report once instead of twice

Symptom: Finding restated location-days shuffled 260 MB for 0.10 GB of reports.
Evidence: Two grouping steps each shuffled nearly every report (143 MB, then 116 MB), because most reports are the only one of their location and day and nothing could be combined before the shuffle.
Fix: Reports go once to their location-day, where a dense rank over the sorted figures counts the distinct ones. A scan of two columns first looks for location-days with a large share of the table; those are still grouped in two steps, so no task gets all their reports.
Effect: at 1 GB of input CPU 359 -> 358 s, shuffle 2.75 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.48 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 1646 -> 1199 s, shuffle 16.86 -> 8.46 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 2.85 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 537 -> 134 MB; with hot keys, at 1 GB of input CPU 440 -> 313 s, shuffle 2.47 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.47 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 503 -> 268 MB.

@@ -97,12 +97,55 @@ def panel_profile(reports: DataFrame) -> DataFrame:
     )
 
 
-def restated_reports(reports: DataFrame) -> DataFrame:
-    """Location-days reported with at least two distinct (confirmed, deaths) pairs."""
-    versions = (
-        reports.where(F.col(DATE).isNotNull())
-        .groupBy("combined_key", DATE, "confirmed", "deaths")
-        .agg(F.min("loaded_at").alias("_first"), F.max("loaded_at").alias("_last"))
+# Location-days are hashed into this many parts to find those with very many reports.
+DAY_PARTS = 4096
+# A location-day with fewer reports than this never burdens the task that sorts it.
+CROWDED_DAY = 10_000
+
+
+def restated_reports(reports: DataFrame, crowded_day: int = CROWDED_DAY) -> DataFrame:
+    """Location-days reported with at least two distinct (confirmed, deaths) pairs.
+
+    Each report is shuffled once, to its location-day, and the pairs are counted
+    there in sorted order. One task sorts a whole location-day, so those with a
+    large share of the table, such as one row loaded over and over, are grouped
+    map-side instead. They are found by counting the reports in each of
+    `DAY_PARTS` parts: a part is crowded when it holds more than `crowded_day`
+    reports and more than four times its even share.
+    """
+    dated = reports.where(F.col(DATE).isNotNull())
+    part = F.pmod(F.xxhash64("combined_key", DATE), F.lit(DAY_PARTS))
+    sizes = dated.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("size")).collect()
+    limit = max(crowded_day, 4 * sum(r["size"] for r in sizes) / DAY_PARTS)
+    crowded = [r["part"] for r in sizes if r["size"] > limit]
+    if not crowded:
+        return _restated_by_sorting(dated)
+    return _restated_by_sorting(dated.where(~part.isin(crowded))).unionByName(
+        _restated_by_grouping(dated.where(part.isin(crowded)))
+    )
+
+
+def _restated_by_sorting(dated: DataFrame) -> DataFrame:
+    """Restated location-days in one shuffle: the last report in order of figures has the
+    number of distinct pairs as its dense rank."""
+    by_figures = Window.partitionBy("combined_key", DATE).orderBy("confirmed", "deaths")
+    whole_day = by_figures.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = dated.select(
+        "combined_key",
+        DATE,
+        F.dense_rank().over(by_figures).cast("bigint").alias("versions"),
+        F.min("loaded_at").over(whole_day).alias("first_loaded_at"),
+        F.max("loaded_at").over(whole_day).alias("last_loaded_at"),
+        F.lead(DATE).over(by_figures).isNull().alias("_is_last"),
+    )
+    return ranked.where(F.col("_is_last") & (F.col("versions") >= 2)).drop("_is_last")
+
+
+def _restated_by_grouping(dated: DataFrame) -> DataFrame:
+    """Restated location-days in two shuffles that both combine map-side, so that no task
+    gets all reports of one location-day."""
+    versions = dated.groupBy("combined_key", DATE, "confirmed", "deaths").agg(
+        F.min("loaded_at").alias("_first"), F.max("loaded_at").alias("_last")
     )
     grouped = versions.groupBy("combined_key", DATE).agg(
         F.count(F.lit(1)).alias("versions"),
